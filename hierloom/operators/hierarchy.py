@@ -204,7 +204,7 @@ def subtree_members(history: DataFrame, root: str) -> DataFrame:
     A breadth-first walk down from ``root``: level k+1 holds the employees whose
     current rows name someone at level k, less everyone already reached.
     """
-    cur = _materialise(current_rows(history).where(F.col("emp").isNotNull()).select("emp", "suprvsr"))
+    cur = _materialise(current_rows(history).select("emp", "suprvsr"))
     if cur.where(F.col("emp") == F.lit(root)).isEmpty():
         return cur.sparkSession.createDataFrame([], "emp string, level bigint")
     visited = _materialise(cur.sparkSession.createDataFrame([(root,)], "emp string"))
@@ -213,11 +213,9 @@ def subtree_members(history: DataFrame, root: str) -> DataFrame:
     level = 0
     while True:
         level += 1
-        nxt = (
-            cur.join(frontier.select(F.col("emp").alias("suprvsr")), "suprvsr", "left_semi")
-            .select("emp").distinct()
-            .join(visited, "emp", "left_anti")
-        )
+        reached = cur.join(frontier.select(F.col("emp").alias("suprvsr")), "suprvsr", "left_semi")
+        reached = reached.select("emp").distinct()
+        nxt = reached.join(visited, reached["emp"].eqNullSafe(visited["emp"]), "left_anti")
         nxt = _materialise(nxt)
         if nxt.isEmpty():
             break

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierloom.functions.grades import grade_ordinal
+from hierloom.functions import grades
 from hierloom.operators import events as ev
 from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
@@ -72,9 +72,9 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return hs.latest_version(_history(spark, data_dir))
 
 
-def grade_ordinal_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    grades = _history(spark, data_dir).select("grade").unionByName(_log(spark, data_dir).select("grade"))
-    return grades.distinct().select("grade", grade_ordinal("grade").alias("grade_no"))
+def grade_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = _history(spark, data_dir).select("grade").unionByName(_log(spark, data_dir).select("grade"))
+    return values.distinct().select("grade", grades.grade_ordinal("grade").alias("grade_no"))
 
 
 # Change-log jobs
