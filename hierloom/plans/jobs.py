@@ -25,6 +25,10 @@ from hierloom.session import scratch_path
 from hierloom.sources import snapshots
 from hierloom.sources import tables as tb
 from hierloom.sources.writer import write_table as _write_table
+from hierloom.streaming import ingest as stream_ingest
+from hierloom.streaming import merge as stream_merge
+from hierloom.streaming import source as stream_source
+from hierloom.streaming import state as stream_state
 
 # Default run date of the merge and the reports.
 AS_OF = dt.date(2026, 3, 16)
@@ -332,3 +336,57 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.seed_history_load(_history(spark, data_dir), scratch_path(spark, "seed"))
+
+
+# Streaming jobs over the change topic.  The topic is read from the record
+# files in ``data_dir``; each job runs until every available record is
+# consumed and returns the table it maintains, as a reader sees it.
+
+def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_source.file_records(spark, data_dir, f"{tb.RECORDS_TABLE}.parquet")
+
+
+def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "ingest")
+    query = stream_ingest.ingest_change_stream(_record_stream(spark, data_dir), f"{store}/log", f"{store}/_checkpoint")
+    query.awaitTermination()
+    return stream_ingest.read_event_log(spark, f"{store}/log")
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits records between the event log and the quarantine, and reports every record's reason."""
+    store = scratch_path(spark, "quarantine")
+    checked = rc.quarantine_reasons(_records(spark, data_dir))
+    checked.write.parquet(f"{store}/checked")
+    checked = spark.read.parquet(f"{store}/checked")
+    stream_ingest.write_event_batch(checked.where(F.col("reason") == ""), 0, f"{store}/log")
+    checked.where(F.col("reason") != "").write.parquet(f"{store}/quarantine")
+    return checked.select("partition", "offset", *EVENT_COLUMNS, "reason")
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "latest_state")
+    stream_state.latest_state_stream(_record_stream(spark, data_dir), f"{store}/state",
+                                     f"{store}/_checkpoint").awaitTermination()
+    return stream_state.read_latest_state(spark, f"{store}/state")
+
+
+def stream_daily_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "daily_volume")
+    stream_state.daily_volume_stream(_record_stream(spark, data_dir), f"{store}/volume",
+                                     f"{store}/_checkpoint").awaitTermination()
+    return stream_state.read_daily_volume(spark, f"{store}/volume")
+
+
+def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "dedupe")
+    stream_state.dedupe_records_stream(_record_stream(spark, data_dir), f"{store}/records",
+                                       f"{store}/_checkpoint").awaitTermination()
+    return stream_state.read_distinct_records(spark, f"{store}/records")
+
+
+def stream_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "stream_history")
+    stream_merge.stream_merge_history(_record_stream(spark, data_dir), _history(spark, data_dir), store,
+                                      f"{store}/_checkpoint").awaitTermination()
+    return stream_merge.current_history(spark, store)
