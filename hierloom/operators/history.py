@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierloom.operators.events import latest_events, posting_window, version_end
+from hierloom.operators.lineage import materialise
 from hierloom.operators.ordering import asc, desc, first_per_group
 from hierloom.schema import HISTORY_COLUMNS, OPEN_DATE
 
@@ -160,7 +161,9 @@ def apply_versions(history: DataFrame, events: DataFrame) -> DataFrame:
 
     Each winning event replaces all stored versions with the same emp and
     start; it keeps the least stored path among replaced rows with the same
-    supervisor, otherwise it takes a path built from the stored history.
+    supervisor, otherwise it takes a path built from the stored history.  The
+    new versions (bounded by the events, not the history) are materialised
+    once, since the replacement and the sequencing both read them.
     """
     win = winning_events(events)
     new = with_supervisor_path(
@@ -184,7 +187,7 @@ def apply_versions(history: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(F.col("h.emp").alias("_emp"), F.col("h.rpt_st_dt").alias("_st"))
         .agg(F.min("h.suprvsr_hier").alias("_kept_path"))
     )
-    new = (
+    new = materialise(
         new.join(replaced_paths, (new["emp"] == F.col("_emp")) & (new["rpt_st_dt"] == F.col("_st")), "left")
         .withColumn("suprvsr_hier", F.coalesce(F.col("_kept_path"), F.col("suprvsr_hier")))
         .select(*HISTORY_COLUMNS)

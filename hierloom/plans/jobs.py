@@ -98,7 +98,8 @@ def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacts the log into a new table partitioned by posting day and reads it back."""
     target = scratch_path(spark, "change_log_compacted")
-    ev.dedupe_change_log(_log(spark, data_dir)).write.partitionBy("posted_dt").parquet(target)
+    compacted = ev.dedupe_change_log(_log(spark, data_dir)).hint("rebalance", "posted_dt")
+    compacted.write.partitionBy("posted_dt").parquet(target)
     back = spark.read.parquet(target)
     return back.select(*EVENT_COLUMNS[:-1], F.col("posted_dt").cast("date").alias("posted_dt"), "copies")
 

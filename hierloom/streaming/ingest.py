@@ -17,10 +17,11 @@ def write_event_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
     """Write one micro-batch to ``batch_id=<n>``, partitioned by posted_dt.
 
     Overwriting the batch's own folder makes a retried batch replace its
-    earlier output instead of adding rows.
+    earlier output instead of adding rows.  Rows are rebalanced by posting day
+    first, so each day gets few files and a very busy day is still split.
     """
-    batch.select(*EVENT_COLUMNS).write.mode("overwrite").partitionBy("posted_dt").parquet(
-        f"{log_path}/batch_id={batch_id}")
+    rows = batch.select(*EVENT_COLUMNS).hint("rebalance", "posted_dt")
+    rows.write.mode("overwrite").partitionBy("posted_dt").parquet(f"{log_path}/batch_id={batch_id}")
 
 
 def ingest_change_stream(records: DataFrame, log_path: str, checkpoint: str,
