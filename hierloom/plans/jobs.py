@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierloom.functions import grades
+from hierloom.operators import attrition_risk as risk
 from hierloom.operators import events as ev
 from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
@@ -318,6 +319,11 @@ def orphaned_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.orphaned_supervisors(_history(spark, data_dir))
 
 
+def resignation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the resignation classifier on past cutoffs and scores the employees of the run date."""
+    return risk.resignation_risk(_history(spark, data_dir), _log(spark, data_dir), AS_OF)
+
+
 # Storage jobs
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
