@@ -103,13 +103,12 @@ def persist_reports(history: DataFrame, as_of: dt.date, store: str) -> DataFrame
         valid = F.col(key).isNotNull() & (F.col("_copies") == 1)
         checked.where(valid).drop("_copies").write.mode("overwrite").parquet(f"{store}/{name}")
         checked.where(~valid).drop("_copies").write.mode("overwrite").parquet(f"{store}/_rejected/{name}")
-        written = spark.read.parquet(f"{store}/{name}").agg(F.count(F.lit(1)).alias("w"))
-        rejected = spark.read.parquet(f"{store}/_rejected/{name}").agg(F.count(F.lit(1)).alias("r"))
-        results.append(written.crossJoin(rejected).select(
-            F.lit(name).alias("report"),
-            F.col("w").cast("bigint").alias("rows_written"),
-            F.col("r").cast("bigint").alias("rows_rejected"),
-        ))
+        written = spark.read.parquet(f"{store}/{name}").select(F.lit(True).alias("_stored"))
+        rejected = spark.read.parquet(f"{store}/_rejected/{name}").select(F.lit(False).alias("_stored"))
+        results.append(written.unionByName(rejected).agg(
+            F.count_if(F.col("_stored")).cast("bigint").alias("rows_written"),
+            F.count_if(~F.col("_stored")).cast("bigint").alias("rows_rejected"),
+        ).select(F.lit(name).alias("report"), "rows_written", "rows_rejected"))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)
