@@ -225,45 +225,118 @@ def subtree_members(history: DataFrame, root: str) -> DataFrame:
     return result
 
 
-def find_reporting_cycles(history: DataFrame) -> DataFrame:
-    """Employees whose current reporting line loops back to them, grouped by loop.
+def _trim_to_loops(edges: DataFrame) -> DataFrame:
+    """Drop, level by level, edges that cannot lie on a loop.
 
-    First trims, level by level, edges that cannot lie on a loop (an end with no
-    incoming or no outgoing edge); the remainder is small, and its transitive
-    closure gives each looping employee the members it reaches and is reached by.
+    An edge whose source has no incoming edge, or whose target has no outgoing
+    edge, is on no loop.  Each pass is two semi-joins; the driver only compares
+    row counts.
     """
-    edges = _materialise(
-        current_rows(history)
-        .where(F.col("emp").isNotNull() & F.col("suprvsr").isNotNull())
-        .select(F.col("emp").alias("src"), F.col("suprvsr").alias("dst"))
-        .distinct()
-    )
     n = edges.count()
     while True:
         srcs = edges.select(F.col("src").alias("dst"))
-        dsts = edges.select(F.col("dst").alias("src"))
+        # distinct first: a supervisor named by a third of all edges becomes one row
+        dsts = edges.select(F.col("dst").alias("src")).distinct()
         trimmed = _materialise(edges.join(srcs, "dst", "left_semi").join(dsts, "src", "left_semi"))
         m = trimmed.count()
-        edges = trimmed
         if m == n:
-            break
-        n = m
-    reach = edges
-    size = n
+            return trimmed
+        edges, n = trimmed, m
+
+
+def _colour_forward(edges: DataFrame) -> DataFrame:
+    """Per node (id), the least id that reaches it along ``edges`` (itself included).
+
+    Label propagation: each pass offers the colours that changed in the previous
+    pass to their successors and keeps the least.  Only changed nodes send, and
+    the offers are reduced by a partial min before their shuffle.
+    """
+    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    colour = _materialise(nodes.select("id", F.col("id").alias("colour")))
+    frontier = colour
     while True:
-        longer = (
-            reach.alias("r").join(edges.alias("e"), F.col("r.dst") == F.col("e.src"))
-            .select(F.col("r.src").alias("src"), F.col("e.dst").alias("dst"))
+        offers = (
+            edges.join(frontier.select(F.col("id").alias("src"), "colour"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("colour").alias("_offer"))
         )
-        reach = _materialise(reach.unionByName(longer).distinct())
-        grown = reach.count()
-        if grown == size:
-            break
-        size = grown
-    members = reach.alias("a").join(
-        reach.alias("b"), (F.col("a.src") == F.col("b.dst")) & (F.col("a.dst") == F.col("b.src"))
+        improved = F.coalesce(F.col("_offer") < F.col("colour"), F.lit(False))
+        stepped = _materialise(colour.join(offers, "id", "left").select(
+            "id",
+            F.when(improved, F.col("_offer")).otherwise(F.col("colour")).alias("colour"),
+            improved.alias("_changed"),
+        ))
+        colour = stepped.drop("_changed")
+        frontier = stepped.where("_changed").drop("_changed")
+        if frontier.isEmpty():
+            return colour
+
+
+def _components_of_roots(edges: DataFrame, colour: DataFrame) -> DataFrame:
+    """For every colour, the nodes of that colour that reach its root (the node whose id is the colour).
+
+    The root is the least id reaching any node of its colour, so it is the least
+    member of its strongly connected component, and the component is exactly the
+    set of same-coloured nodes that reach the root.  A backward breadth-first
+    walk from all roots at once finds them.  Returns id, group_id.
+    """
+    coloured = edges.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("_cs")), "src").join(
+        colour.select(F.col("id").alias("dst"), F.col("colour").alias("_cd")), "dst")
+    inner = _materialise(coloured.where(F.col("_cs") == F.col("_cd")).select("src", "dst", F.col("_cs").alias("group_id")))
+    members = _materialise(colour.where(F.col("id") == F.col("colour")).select("id", F.col("colour").alias("group_id")))
+    frontier = members
+    while True:
+        reached = (
+            inner.join(frontier.select(F.col("id").alias("dst"), "group_id"), ["dst", "group_id"])
+            .select(F.col("src").alias("id"), "group_id")
+            .distinct()
+            .join(members.select("id"), "id", "left_anti")
+        )
+        reached = _materialise(reached)
+        if reached.isEmpty():
+            return members
+        members = _materialise(members.unionByName(reached))
+        frontier = reached
+
+
+def find_reporting_cycles(history: DataFrame) -> DataFrame:
+    """Employees whose current reporting line loops back to them, grouped by loop.
+
+    The loops are the strongly connected components of the current reporting
+    graph that hold an edge.  Edges that cannot lie on a loop are trimmed first;
+    then each round colours the remainder with the least id reaching each node,
+    collects every colour's component by a backward walk from its root, and
+    removes the components found.  No step pairs up the members of a loop, so a
+    loop holding a third of all employees costs as much as any other walk.
+    """
+    edges = _materialise(
+        current_rows(history)
+        .where(F.col("emp").isNotNull() & F.col("suprvsr").isNotNull())
+        .select(F.col("emp").alias("src"), F.col("suprvsr").alias("dst"))
+        .distinct()
     )
-    return (
-        members.groupBy(F.col("a.src").alias("emp"))
-        .agg(F.min("a.dst").alias("group_id"), F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    self_loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
+    found = []
+    edges = _trim_to_loops(edges)
+    while not edges.isEmpty():
+        components = _components_of_roots(edges, _colour_forward(edges))
+        found.append(components)
+        done = components.select("id")
+        remaining = (
+            edges.join(done.select(F.col("id").alias("src")), "src", "left_anti")
+            .join(done.select(F.col("id").alias("dst")), "dst", "left_anti")
+        )
+        edges = _trim_to_loops(_materialise(remaining))
+    if not found:
+        return history.sparkSession.createDataFrame([], "emp string, group_id string, group_size bigint")
+    members = found[0]
+    for part in found[1:]:
+        members = members.unionByName(part)
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    # One row per loop; broadcast (after a count check) so a loop holding a
+    # third of all members is not joined in one task.
+    sized = members.join(_sized(_materialise(sizes), DEFAULT_BROADCAST_ROWS), "group_id")
+    looped = sized.where(F.col("group_size") >= 2).unionByName(
+        sized.where(F.col("group_size") == 1).join(self_loops, "id", "left_semi")
     )
+    return looped.select(F.col("id").alias("emp"), "group_id", "group_size")

@@ -180,3 +180,47 @@ def test_grade_order(spark):
     grades = spark.createDataFrame([("G10",), ("G8",), ("G9",), ("g12",), (None,)], "grade string")
     ordered = [r.grade for r in grades.orderBy(grade_ordinal("grade").asc_nulls_last(), "grade").collect()]
     assert ordered[:3] == ["G8", "G9", "G10"]
+
+
+def _loops_by_search(edges):
+    """Loop membership by plain reachability search, for comparison."""
+    succ = {}
+    for a, b in edges:
+        succ.setdefault(a, set()).add(b)
+
+    def reach(a):
+        seen, todo = set(), list(succ.get(a, ()))
+        while todo:
+            x = todo.pop()
+            if x not in seen:
+                seen.add(x)
+                todo.extend(succ.get(x, ()))
+        return seen
+
+    reached = {a: reach(a) for a in {x for e in edges for x in e}}
+    out = set()
+    for a, r in reached.items():
+        if a in r:
+            group = {b for b in r if a in reached[b]}
+            out.add((a, min(group), len(group)))
+    return out
+
+
+@pytest.mark.parametrize("edges", [
+    # two loops joined by a bridge, with a tail feeding each
+    [("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "e"), ("e", "c"), ("t", "a"), ("u", "e")],
+    # a self-loop next to a chain and a three-member loop entered from it
+    [("s", "s"), ("x", "y"), ("y", "z"), ("z", "p"), ("p", "q"), ("q", "r"), ("r", "p")],
+    # one member with two current rows: two loops sharing it form one group
+    [("m", "n"), ("n", "m"), ("m", "o"), ("o", "m"), ("k", "m")],
+    # a long loop whose least member sits mid-way
+    [(f"v{i:02d}", f"v{(i + 1) % 12:02d}") for i in range(5, 17)],
+])
+def test_reporting_cycles_match_search(spark, edges):
+    rows = [(a, "G10", d(1, 1), OPEN, b, "") for a, b in edges]
+    # a closed version, a NULL supervisor and a repeated row must not change the answer
+    rows += [("z", "G10", d(1, 1, 2020), d(12, 31, 2020), "x", ""), ("w", "G10", d(1, 1), OPEN, None, "")]
+    rows += rows[:1]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    got = {tuple(r) for r in hi.find_reporting_cycles(history).collect()}
+    assert got == _loops_by_search(edges)
