@@ -104,10 +104,18 @@ def attrition_rate_by_grade(history: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def _consecutive(history: DataFrame) -> DataFrame:
-    """Dated versions with the previous version of the same emp alongside (NULLs last)."""
+    """Distinct dated versions with their copies and the previous distinct version of the emp.
+
+    ``VERSION_ORDER`` covers every column but ``emp``, so exact copies of a row
+    sit next to each other and never differ; they are counted into ``_copies``
+    by a partially aggregated group-by before the window, which then sees each
+    distinct version once even when one emp repeats a row a great many times.
+    """
+    distinct = history.where(F.col("rpt_st_dt").isNotNull()).groupBy("emp", *VERSION_ORDER).agg(
+        F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy("emp").orderBy(*[asc(c) for c in VERSION_ORDER])
-    return history.where(F.col("rpt_st_dt").isNotNull()).select(
-        "emp", "grade", "suprvsr",
+    return distinct.select(
+        "emp", "grade", "suprvsr", "_copies",
         F.lag("grade").over(w).alias("_prev_grade"),
         F.lag("suprvsr").over(w).alias("_prev_suprvsr"),
         (F.row_number().over(w) > 1).alias("_has_prev"),
@@ -123,7 +131,7 @@ def career_moves(history: DataFrame) -> DataFrame:
     """Per emp: versions, supervisor changes and grade changes between consecutive versions."""
     pairs = _consecutive(history)
     return pairs.groupBy("emp").agg(
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.sum("_copies").cast("bigint").alias("versions"),
         F.count_if(_changed("suprvsr", "_prev_suprvsr")).cast("bigint").alias("supervisor_changes"),
         F.count_if(_changed("grade", "_prev_grade")).cast("bigint").alias("grade_changes"),
     )
@@ -175,34 +183,39 @@ def rehires(history: DataFrame) -> DataFrame:
 
 
 def history_integrity_check(history: DataFrame) -> DataFrame:
-    """Per emp and issue, the rows breaking the model: several open rows, overlaps, bad dates."""
+    """Per emp and issue, the rows breaking the model: several open rows, overlaps, bad dates.
+
+    Open rows and bad dates are plain per-emp counts.  Overlaps need each
+    valid interval beside its neighbours, so intervals are first reduced to
+    distinct (emp, start, end) with their copies: copies of one interval
+    overlap each other, and the ordered window then sees every distinct
+    interval once, however many times one emp repeats a row.
+    """
     st, end = F.col("rpt_st_dt"), F.col("rpt_end_dt")
-    interval = st.isNotNull() & end.isNotNull() & (st <= end)
-    w_emp = Window.partitionBy("emp")
-    w_order = Window.partitionBy("emp").orderBy(asc("_s"), asc("_e"))
-    spans = history.select(
-        "emp",
-        (end == F.lit(OPEN_DATE)).alias("_open"),
-        F.when(interval, st).alias("_s"),
-        F.when(interval, end).alias("_e"),
-        (end < st).alias("_reversed"),
-        st.isNull().alias("_null_start"),
-        end.isNull().alias("_null_end"),
+    counts = history.groupBy("emp").agg(
+        F.count_if(end == F.lit(OPEN_DATE)).alias("_open"),
+        F.count_if(end < st).alias("end_before_start"),
+        F.count_if(st.isNull()).alias("null_start"),
+        F.count_if(end.isNull()).alias("null_end"),
     )
-    before = F.max("_e").over(w_order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min("_s").over(w_order.rowsBetween(1, Window.unboundedFollowing))
-    flagged = spans.select(
+    intervals = history.where(st.isNotNull() & end.isNotNull() & (st <= end)).groupBy(
+        "emp", F.col("rpt_st_dt").alias("_s"), F.col("rpt_end_dt").alias("_e")).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy("emp").orderBy(asc("_s"), asc("_e"))
+    before = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min("_s").over(w.rowsBetween(1, Window.unboundedFollowing))
+    flagged = intervals.withColumn(
+        "_flag", (F.col("_copies") >= 2) | F.coalesce(before >= F.col("_s"), F.lit(False))
+        | F.coalesce(after <= F.col("_e"), F.lit(False))).where(F.col("_flag"))
+    overlaps = flagged.groupBy(F.col("emp").alias("_emp")).agg(F.sum("_copies").alias("overlap"))
+    joined = counts.join(overlaps, counts["emp"].eqNullSafe(overlaps["_emp"]), "left").select(
         "emp",
-        (F.coalesce(F.col("_open"), F.lit(False))
-         & (F.count_if(F.col("_open")).over(w_emp) >= 2)).alias("multiple_open"),
-        (F.col("_s").isNotNull() & ((before >= F.col("_s")) | (after <= F.col("_e")))).alias("overlap"),
-        F.coalesce(F.col("_reversed"), F.lit(False)).alias("end_before_start"),
-        F.col("_null_start").alias("null_start"),
-        F.col("_null_end").alias("null_end"),
+        F.when(F.col("_open") >= 2, F.col("_open")).otherwise(F.lit(0)).alias("multiple_open"),
+        F.coalesce(F.col("overlap"), F.lit(0)).alias("overlap"),
+        "end_before_start", "null_start", "null_end",
     )
     issues = ["multiple_open", "overlap", "end_before_start", "null_start", "null_end"]
-    counts = flagged.groupBy("emp").agg(*[F.count_if(F.coalesce(F.col(i), F.lit(False))).alias(i) for i in issues])
-    stacked = counts.select(
+    stacked = joined.select(
         "emp",
         F.explode(F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).cast("bigint").alias("rows"))
                             for i in issues])).alias("_x"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.functions.checks import violation_codes
@@ -99,7 +99,10 @@ def persist_reports(history: DataFrame, as_of: dt.date, store: str) -> DataFrame
     results = []
     for name, report in documented_reports(history, as_of).items():
         key = REPORT_KEYS[name]
-        checked = report.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        # A group-by counts copies with a map-side partial count; a window over
+        # the key would send every copy of a repeated key to one task.
+        copies = report.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
+        checked = report.join(copies, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
         valid = F.col(key).isNotNull() & (F.col("_copies") == 1)
         checked.where(valid).drop("_copies").write.mode("overwrite").parquet(f"{store}/{name}")
         checked.where(~valid).drop("_copies").write.mode("overwrite").parquet(f"{store}/_rejected/{name}")
