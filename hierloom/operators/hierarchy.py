@@ -39,10 +39,19 @@ def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAS
     is flagged as a cycle and ends its walk, so every walk ends on any graph.
     Duplicate current rows give separate walks.
     """
-    edges = _materialise(current_rows(history).where(F.col("emp").isNotNull()).select(
+    return closure_over(current_rows(history), broadcast_rows)
+
+
+def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The upward walks of ``hierarchy_closure`` over any set of reporting rows.
+
+    ``rows`` stands for the organisation (the current rows, or the versions
+    valid on one day); each of its rows starts a walk and is a step target.
+    """
+    edges = _materialise(rows.where(F.col("emp").isNotNull()).select(
         F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next")))
     lookup = _sized(edges, broadcast_rows)
-    frontier = _materialise(current_rows(history).select(
+    frontier = _materialise(rows.select(
         F.col("emp").alias("descendant"),
         F.col("emp").alias("ancestor"),
         F.lit(1).cast("bigint").alias("depth"),

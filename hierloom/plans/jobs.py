@@ -204,6 +204,10 @@ def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.span_of_control(_history(spark, data_dir))
 
 
+def span_of_control_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.span_of_control_as_of(_history(spark, data_dir), ON)
+
+
 def eligible_without_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.eligible_without_reports(_history(spark, data_dir))
 
