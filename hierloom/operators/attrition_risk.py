@@ -188,25 +188,74 @@ def _probability(scored: DataFrame) -> Column:
     return vector_to_array(scored["probability"]).getItem(1)
 
 
-def holdout_auc(history: DataFrame, log: DataFrame, as_of: dt.date, first_posting: dt.date,
-                holdout_cutoffs: int = 4, horizon: int = HORIZON_DAYS) -> float:
-    """Area under the ROC curve on the newest cutoffs, with the model fitted on older ones.
-
-    The training cutoffs end ``horizon`` days before the first held-out one,
-    so no training label looks into the held-out period.
-    """
+def _holdout_split(as_of: dt.date, first_posting: dt.date, holdout_cutoffs: int,
+                   horizon: int) -> tuple[Cutoffs, Cutoffs]:
+    """Training and held-out cutoffs; training ends ``horizon`` days before the first held-out one."""
     every = training_cutoffs(first_posting, as_of, horizon=horizon)
     test = Cutoffs(every.last - dt.timedelta(days=every.stride * (holdout_cutoffs - 1)), holdout_cutoffs)
     train_last = test.first - dt.timedelta(days=horizon)
     train_count = (train_last - every.first).days // every.stride + 1
+    if train_count <= 0:
+        raise ValueError("the change log is too short to hold out cutoffs after a training period")
     train = Cutoffs(train_last - dt.timedelta(days=every.stride * (train_count - 1)), train_count)
-    model = fit_model(materialise(labelled_examples(history, log, train, horizon)))
-    scored = model.transform(labelled_examples(history, log, test, horizon))
+    return train, test
+
+
+def _auc(scored: DataFrame) -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC")
     return evaluator.evaluate(scored)
 
 
+def holdout_auc(history: DataFrame, log: DataFrame, as_of: dt.date, first_posting: dt.date,
+                holdout_cutoffs: int = 4, horizon: int = HORIZON_DAYS) -> float:
+    """Area under the ROC curve on the newest cutoffs, with the model fitted on older ones.
+
+    The training cutoffs end ``horizon`` days before the first held-out one,
+    so no training label looks into the held-out period.
+    """
+    train, test = _holdout_split(as_of, first_posting, holdout_cutoffs, horizon)
+    model = fit_model(materialise(labelled_examples(history, log, train, horizon)))
+    return _auc(model.transform(labelled_examples(history, log, test, horizon)))
+
+
+def holdout_evaluation(history: DataFrame, log: DataFrame, as_of: dt.date,
+                       holdout_cutoffs: int = 4, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """One row describing how well the model ranks resignations on cutoffs it never saw.
+
+    Fits on the older cutoffs exactly as ``holdout_auc`` does and reports the
+    cutoff ranges, example and resignation counts of both sides and the
+    held-out area under the ROC curve (NULL when the held-out examples hold
+    only one class), so model quality can be tracked from run to run.
+    """
+    first_posting = first_posting_day(log)
+    if first_posting is None:
+        raise ValueError("the change log has no posting dates to learn from")
+    train, test = _holdout_split(as_of, first_posting, holdout_cutoffs, horizon)
+    train_rows = materialise(labelled_examples(history, log, train, horizon))
+    test_rows = materialise(labelled_examples(history, log, test, horizon))
+    sides = train_rows.select(F.lit(True).alias("_train"), "label").unionByName(
+        test_rows.select(F.lit(False).alias("_train"), "label"))
+    counts = sides.agg(
+        F.count_if(F.col("_train")).cast("bigint").alias("train_examples"),
+        F.sum(F.when(F.col("_train"), F.col("label"))).cast("bigint").alias("train_resignations"),
+        F.count_if(~F.col("_train")).cast("bigint").alias("test_examples"),
+        F.sum(F.when(~F.col("_train"), F.col("label"))).cast("bigint").alias("test_resignations"),
+    ).first()
+    auc = None
+    test_pos = counts["test_resignations"] or 0
+    if 0 < test_pos < counts["test_examples"] and (counts["train_resignations"] or 0) > 0:
+        auc = _auc(fit_model(train_rows).transform(test_rows))
+    spark = history.sparkSession
+    return spark.createDataFrame(
+        [(train.first, train.last, test.first, test.last, counts["train_examples"],
+          counts["train_resignations"] or 0, counts["test_examples"], test_pos, auc)],
+        "first_train_cutoff date, last_train_cutoff date, first_test_cutoff date, last_test_cutoff date, "
+        "train_examples bigint, train_resignations bigint, test_examples bigint, "
+        "test_resignations bigint, auc double",
+    )
+
+
 def first_posting_day(log: DataFrame) -> dt.date | None:
     return log.agg(F.min("posted_dt").alias("d")).first()["d"]
 

@@ -328,6 +328,11 @@ def resignation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.resignation_risk(_history(spark, data_dir), _log(spark, data_dir), AS_OF)
 
 
+def resignation_risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the classifier on older cutoffs and measures its ranking on the newest ones."""
+    return risk.holdout_evaluation(_history(spark, data_dir), _log(spark, data_dir), AS_OF)
+
+
 # Storage jobs
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,21 @@ def test_scores_current_employees(spark):
     employed = history.where((F.col("rpt_st_dt") <= as_of) & (F.col("rpt_end_dt") >= as_of)).select("emp")
     assert sorted(r[0] for r in scored.select("emp").collect()) == sorted(r[0] for r in employed.collect())
     assert scored.where(~F.col("resign_probability").between(0.0, 1.0)).count() == 0
+
+
+def test_holdout_evaluation_row(spark):
+    history, log = _planted(spark)
+    as_of = D(2026, 1, 20)
+    row = risk.holdout_evaluation(history, log, as_of, holdout_cutoffs=6).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert r["last_train_cutoff"] <= r["first_test_cutoff"] - dt.timedelta(days=risk.HORIZON_DAYS)
+    assert r["last_test_cutoff"] == as_of - dt.timedelta(days=risk.HORIZON_DAYS)
+    spans = [(v["rpt_st_dt"], v["rpt_end_dt"]) for v in history.collect()]
+    day, expected = r["first_test_cutoff"], 0
+    while day <= r["last_test_cutoff"]:
+        expected += sum(1 for st, end in spans if st <= day <= end)
+        day += dt.timedelta(days=risk.STRIDE_DAYS)
+    assert r["test_examples"] == expected
+    assert 0 < r["test_resignations"] < r["test_examples"]
+    assert r["auc"] > 0.75
