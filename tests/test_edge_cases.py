@@ -12,6 +12,7 @@ from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
 from hierloom.operators import records as rc
 from hierloom.operators import reports as rp
+from hierloom.operators import workforce as wf
 from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA
 
 OPEN = dt.date(9999, 12, 31)
@@ -224,3 +225,38 @@ def test_reporting_cycles_match_search(spark, edges):
     history = spark.createDataFrame(rows, HISTORY_SCHEMA)
     got = {tuple(r) for r in hi.find_reporting_cycles(history).collect()}
     assert got == _loops_by_search(edges)
+
+
+def _overlaps_by_pairs(rows):
+    """Per emp, the valid intervals that share a day with another row's interval."""
+    valid = [(i, r[0], r[2], r[3]) for i, r in enumerate(rows)
+             if r[2] is not None and r[3] is not None and r[2] <= r[3]]
+    out = {}
+    for i, emp, s, e in valid:
+        if any(j != i and emp == emp2 and s <= e2 and s2 <= e for j, emp2, s2, e2 in valid):
+            out[emp] = out.get(emp, 0) + 1
+    return out
+
+
+def test_overlaps_with_repeated_rows_match_pairwise_check(spark):
+    d = dt.date
+    rows = [
+        # exact copies overlap each other
+        ("A", "G9", d(2020, 1, 1), d(2020, 6, 30), "S", "S"),
+        ("A", "G9", d(2020, 1, 1), d(2020, 6, 30), "S", "S"),
+        ("A", "G9", d(2020, 7, 1), d(2020, 12, 31), "S", "S"),
+        # nested and touching intervals
+        ("B", "G9", d(2020, 1, 1), d(2020, 12, 31), "S", "S"),
+        ("B", "G9", d(2020, 3, 1), d(2020, 3, 31), "T", "T"),
+        ("B", "G9", d(2020, 12, 31), d(2021, 1, 31), "T", "T"),
+        ("B", "G9", d(2021, 3, 1), d(2021, 2, 1), "T", "T"),
+        # disjoint intervals, a NULL end and a NULL emp pair
+        ("C", "G9", d(2020, 1, 1), d(2020, 1, 31), "S", "S"),
+        ("C", "G9", d(2020, 2, 1), None, "S", "S"),
+        (None, "G9", d(2020, 1, 1), d(2020, 2, 1), "S", "S"),
+        (None, "G9", d(2020, 1, 15), d(2020, 3, 1), "S", "S"),
+    ]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    got = {r["emp"]: r["rows"] for r in wf.history_integrity_check(history).where(
+        F.col("issue") == "overlap").collect()}
+    assert got == _overlaps_by_pairs(rows)
