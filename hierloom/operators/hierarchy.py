@@ -121,39 +121,75 @@ def _blocked(candidate: Column) -> Column:
     return candidate.isNull() | (candidate == F.lit("")) | F.coalesce(candidate == F.col("emp"), F.lit(False))
 
 
+def _chains_from_every_id(parents: DataFrame, broadcast_rows: int) -> DataFrame:
+    """For every id, the walk up its parents: the id, its parent, ... as an array.
+
+    The walk stops after an id with no current row, before a NULL or '' parent
+    and before an id already on it.  It is built by pointer doubling: each id
+    holds a prefix ``seg`` of its walk and the id ``nxt`` the walk continues
+    from; every round appends the prefix held by ``nxt`` (cut before its first
+    id already on the walk), so prefixes double in length and a walk of depth
+    D needs about log2(D) rounds, each one join of the ids still open with the
+    table of all ids.  Ids named only as parents get a walk of themselves.
+    """
+    own = parents.where(F.col("_id").isNotNull()).select(
+        F.col("_id").alias("id"),
+        F.array(F.col("_id")).alias("seg"),
+        F.when(_blocked_id(F.col("_parent")), F.lit(None).cast("string")).otherwise(F.col("_parent")).alias("nxt"),
+    )
+    named = parents.where(~_blocked_id(F.col("_parent"))).select(F.col("_parent").alias("id")).distinct()
+    rowless = named.join(own.select("id"), "id", "left_anti").select(
+        "id", F.array(F.col("id")).alias("seg"), F.lit(None).cast("string").alias("nxt"))
+    state = _materialise(own.unionByName(rowless))
+    rows = state.count()
+    while True:
+        open_ids = state.where(F.col("nxt").isNotNull())
+        if open_ids.isEmpty():
+            return state.select("id", F.col("seg").alias("chain"))
+        ahead = state.select(F.col("id").alias("_a_id"), F.col("seg").alias("_a_seg"),
+                             F.col("nxt").alias("_a_nxt"))
+        if rows <= broadcast_rows:
+            ahead = F.broadcast(ahead)
+        joined = open_ids.join(ahead, F.col("nxt") == F.col("_a_id"), "inner")
+        # 0-based position of the first id of the appended prefix already on the walk.
+        repeat = F.array_min(F.transform(
+            F.col("_a_seg"), lambda e, i: F.when(F.array_contains(F.col("seg"), e), i)))
+        # Computed in its own step: in one select with the new ``seg`` the lambda would read that alias.
+        stepped = joined.withColumn("_repeat", repeat).select(
+            "id",
+            F.when(F.col("_repeat").isNull(), F.concat(F.col("seg"), F.col("_a_seg")))
+            .otherwise(F.concat(F.col("seg"), F.slice(F.col("_a_seg"), 1, F.col("_repeat")))).alias("seg"),
+            F.when(F.col("_repeat").isNull(), F.col("_a_nxt")).alias("nxt"),
+        )
+        state = _materialise(state.where(F.col("nxt").isNull()).unionByName(stepped))
+
+
+def _blocked_id(candidate: Column) -> Column:
+    return candidate.isNull() | (candidate == F.lit(""))
+
+
 def supervisor_chains(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The rebuilt chain of supervisors for every distinct current (emp, suprvsr) pair.
 
     The chain starts at suprvsr and follows each id's parent.  It stops after an
     id with no current row, before a NULL or '' parent, and before an id already
     on the chain or equal to the emp.  Returns emp, suprvsr, chain (array).
+    The walk from every id is computed once (see ``_chains_from_every_id``);
+    each pair takes the walk of its supervisor, cut before the emp.
     """
-    parents = _materialise(parent_map(history))
-    lookup = _sized(parents, broadcast_rows)
+    walks = _chains_from_every_id(_materialise(parent_map(history)), broadcast_rows)
     starts = current_rows(history).select("emp", "suprvsr").distinct()
-    frontier = _materialise(starts.select(
+    joined = starts.join(walks, starts["suprvsr"] == walks["id"], "left").select(
         "emp", "suprvsr",
+        # A supervisor named only on a row that is not its emp's chosen one has no walk row.
+        F.coalesce(F.col("chain"), F.array(F.col("suprvsr"))).alias("chain"))
+    at_emp = F.array_position(F.col("chain"), F.col("emp"))
+    chain = (
         F.when(_blocked(F.col("suprvsr")), F.array().cast("array<string>"))
-        .otherwise(F.array(F.col("suprvsr"))).alias("chain"),
-        (~_blocked(F.col("suprvsr"))).alias("_open"),
-    ))
-    finished = [frontier.where(~F.col("_open"))]
-    frontier = frontier.where(F.col("_open"))
-    while not frontier.isEmpty():
-        stepped = frontier.join(lookup, F.element_at(F.col("chain"), -1) == F.col("_id"), "left")
-        parent = F.col("_parent")
-        extend = F.col("_id").isNotNull() & ~_blocked(parent) & ~_contains(F.col("chain"), parent)
-        stepped = _materialise(stepped.select(
-            "emp", "suprvsr",
-            F.when(extend, F.array_append(F.col("chain"), parent)).otherwise(F.col("chain")).alias("chain"),
-            extend.alias("_open"),
-        ))
-        finished.append(stepped.where(~F.col("_open")))
-        frontier = stepped.where(F.col("_open"))
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.drop("_open")
+        .when(F.coalesce(at_emp, F.lit(0)) > 0, F.slice(F.col("chain"), 1, (at_emp - 1).cast("int")))
+        .otherwise(F.col("chain"))
+    )
+    return joined.select("emp", "suprvsr", chain.alias("chain"))
 
 
 def rebuild_paths(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
