@@ -131,6 +131,8 @@ def _chains_from_every_id(parents: DataFrame, broadcast_rows: int) -> DataFrame:
     id already on the walk), so prefixes double in length and a walk of depth
     D needs about log2(D) rounds, each one join of the ids still open with the
     table of all ids.  Ids named only as parents get a walk of themselves.
+    That table is broadcast only while the ids it holds (id, prefix and next
+    id of every row) number at most ``broadcast_rows``.
     """
     own = parents.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("id"),
@@ -141,14 +143,18 @@ def _chains_from_every_id(parents: DataFrame, broadcast_rows: int) -> DataFrame:
     rowless = named.join(own.select("id"), "id", "left_anti").select(
         "id", F.array(F.col("id")).alias("seg"), F.lit(None).cast("string").alias("nxt"))
     state = _materialise(own.unionByName(rowless))
-    rows = state.count()
     while True:
-        open_ids = state.where(F.col("nxt").isNotNull())
-        if open_ids.isEmpty():
+        # One aggregate per round: whether any walk is still open, and how many
+        # ids all walks hold.  Prefixes grow every round, so the broadcast check
+        # bounds the ids held (the table's size), not just its row count.
+        still_open, held = state.agg(
+            F.count_if(F.col("nxt").isNotNull()), F.sum(F.size(F.col("seg")) + 2)).first()
+        if not still_open:
             return state.select("id", F.col("seg").alias("chain"))
+        open_ids = state.where(F.col("nxt").isNotNull())
         ahead = state.select(F.col("id").alias("_a_id"), F.col("seg").alias("_a_seg"),
                              F.col("nxt").alias("_a_nxt"))
-        if rows <= broadcast_rows:
+        if held <= broadcast_rows:
             ahead = F.broadcast(ahead)
         joined = open_ids.join(ahead, F.col("nxt") == F.col("_a_id"), "inner")
         # 0-based position of the first id of the appended prefix already on the walk.
