@@ -1,13 +1,13 @@
 """Column expressions shared by the operators: grade order, date rules, checks."""
 
 from hierloom.functions.checks import violation_codes
-from hierloom.functions.dates import iso_or_day_month_name_date, lenient_iso_date
+from hierloom.functions.dates import iso_or_day_month_name_date, iso_date_with_time
 from hierloom.functions.grades import grade_ordinal, is_listed_grade
 
 __all__ = [
     "grade_ordinal",
     "is_listed_grade",
     "iso_or_day_month_name_date",
-    "lenient_iso_date",
+    "iso_date_with_time",
     "violation_codes",
 ]

@@ -163,25 +163,15 @@ def labelled_examples(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
         "label", F.coalesce(F.col("label"), F.lit(0.0)))
 
 
-def _balanced(examples: DataFrame) -> DataFrame:
-    """Weights that give both classes equal total weight (one small aggregate)."""
-    stats = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    n, pos = stats["n"], stats["pos"] or 0.0
-    if n == 0 or pos in (0.0, n):
-        return examples.withColumn("weight", F.lit(1.0))
-    return examples.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * (n - pos)))))
-
-
 def fit_model(examples: DataFrame, max_iter: int = 50) -> PipelineModel:
-    """Logistic regression on standardised features, classes balanced by weight."""
+    """Logistic regression on standardised features; unweighted, so its scores are probabilities."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+        LogisticRegression(featuresCol="features", labelCol="label",
                            maxIter=max_iter, regParam=0.001),
     ])
-    return pipeline.fit(_balanced(examples))
+    return pipeline.fit(examples)
 
 
 def _probability(scored: DataFrame) -> Column:
@@ -225,8 +215,9 @@ def holdout_evaluation(history: DataFrame, log: DataFrame, as_of: dt.date,
 
     Fits on the older cutoffs exactly as ``holdout_auc`` does and reports the
     cutoff ranges, example and resignation counts of both sides and the
-    held-out area under the ROC curve (NULL when the held-out examples hold
-    only one class), so model quality can be tracked from run to run.
+    held-out area under the ROC curve, the mean predicted probability and the
+    share that did resign (the first two NULL when a side holds only one
+    class), so model quality can be tracked from run to run.
     """
     first_posting = first_posting_day(log)
     if first_posting is None:
@@ -242,17 +233,20 @@ def holdout_evaluation(history: DataFrame, log: DataFrame, as_of: dt.date,
         F.count_if(~F.col("_train")).cast("bigint").alias("test_examples"),
         F.sum(F.when(~F.col("_train"), F.col("label"))).cast("bigint").alias("test_resignations"),
     ).first()
-    auc = None
+    auc = mean_probability = None
     test_pos = counts["test_resignations"] or 0
     if 0 < test_pos < counts["test_examples"] and (counts["train_resignations"] or 0) > 0:
-        auc = _auc(fit_model(train_rows).transform(test_rows))
+        scored = fit_model(train_rows).transform(test_rows)
+        auc = _auc(scored)
+        mean_probability = scored.agg(F.avg(_probability(scored))).first()[0]
     spark = history.sparkSession
     return spark.createDataFrame(
         [(train.first, train.last, test.first, test.last, counts["train_examples"],
-          counts["train_resignations"] or 0, counts["test_examples"], test_pos, auc)],
+          counts["train_resignations"] or 0, counts["test_examples"], test_pos, auc,
+          mean_probability, test_pos / counts["test_examples"] if counts["test_examples"] else None)],
         "first_train_cutoff date, last_train_cutoff date, first_test_cutoff date, last_test_cutoff date, "
         "train_examples bigint, train_resignations bigint, test_examples bigint, "
-        "test_resignations bigint, auc double",
+        "test_resignations bigint, auc double, mean_probability double, resigned_share double",
     )
 
 

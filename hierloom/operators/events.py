@@ -13,9 +13,6 @@ from hierloom.schema import EVENT_COLUMNS, OPEN_DATE, RESIGNED
 # Days before the run date that a run picks up: postings from as_of-14 to as_of-1.
 POSTING_WINDOW_DAYS = 14
 
-# The order that decides which of an employee's events is the latest.
-LATEST_EVENT_ORDER = ("posted_dt", "effective_dt")
-
 
 def latest_event_order() -> list[Column]:
     return [desc("posted_dt"), desc("effective_dt"), asc("status"), asc("suprvsr"), asc("grade")]

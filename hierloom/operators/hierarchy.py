@@ -42,16 +42,18 @@ def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAS
     return closure_over(current_rows(history), broadcast_rows)
 
 
-def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 starts: DataFrame | None = None) -> DataFrame:
     """The upward walks of ``hierarchy_closure`` over any set of reporting rows.
 
     ``rows`` stands for the organisation (the current rows, or the versions
-    valid on one day); each of its rows starts a walk and is a step target.
+    valid on one day); each of its rows is a step target and starts a walk,
+    unless ``starts`` names the rows that do.
     """
     edges = _materialise(rows.where(F.col("emp").isNotNull()).select(
         F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next")))
     lookup = _sized(edges, broadcast_rows)
-    frontier = _materialise(rows.select(
+    frontier = _materialise((rows if starts is None else starts).select(
         F.col("emp").alias("descendant"),
         F.col("emp").alias("ancestor"),
         F.lit(1).cast("bigint").alias("depth"),
@@ -84,16 +86,64 @@ def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS)
     return closure.drop("_next")
 
 
-def subordinate_counts(closure: DataFrame) -> DataFrame:
-    """Per ancestor: steps at depth 2 (direct) and at depth 2 or more (total)."""
-    return (
-        closure.where(F.col("depth") >= 2)
-        .groupBy(F.col("ancestor").alias("emp"))
-        .agg(
-            F.count_if(F.col("depth") == 2).cast("bigint").alias("direct_reportees"),
-            F.count(F.lit(1)).cast("bigint").alias("total_reportees"),
-        )
-    )
+def subordinate_counts(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per current supervisor, the steps of ``hierarchy_closure`` at depth 2 (direct) and from depth 2 on (total)."""
+    return subordinate_counts_over(current_rows(history), broadcast_rows)
+
+
+def subordinate_counts_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``subordinate_counts`` over any set of reporting rows, without storing the walks.
+
+    Walks that wait for the same supervisor go on together as one row with
+    their number, so each level shrinks to the managers of that level.  Only
+    rows whose line reaches a loop need their own path, to stop at the first
+    id that comes again.
+    """
+    looping = _ids_reaching_loops(rows)
+    sup = F.col("suprvsr")
+    marked = rows.join(looping.select(F.col("_up").alias("suprvsr"), F.lit(True).alias("_loops")), "suprvsr", "left")
+    frontier = marked.where(F.col("_loops").isNull() & sup.isNotNull()).groupBy(sup.alias("_next")).agg(
+        F.count(F.lit(1)).alias("_walks"))
+    edges = _materialise(rows.where(F.col("emp").isNotNull()).groupBy(
+        F.col("emp").alias("_up"), sup.alias("_up_next")).agg(F.count(F.lit(1)).alias("_rows")))
+    lookup = _sized(edges, broadcast_rows)
+    paths = closure_over(rows, broadcast_rows, marked.where(F.col("_loops")).select("emp", "suprvsr"))
+    steps = paths.where(F.col("depth") >= 2).groupBy(F.col("ancestor").alias("emp")).agg(
+        F.count_if(F.col("depth") == 2).alias("_direct"), F.count(F.lit(1)).alias("_total"))
+    first = True
+    while True:
+        level = _materialise(frontier.join(lookup, F.col("_next") == F.col("_up")).select(
+            "_up", "_up_next", (F.col("_walks") * F.col("_rows")).alias("_walks")))
+        if level.isEmpty():
+            break
+        direct = F.col("_walks") if first else F.lit(0).cast("bigint")
+        steps = steps.unionByName(level.select(
+            F.col("_up").alias("emp"), direct.alias("_direct"), F.col("_walks").alias("_total")))
+        frontier = level.where(F.col("_up_next").isNotNull()).groupBy(F.col("_up_next").alias("_next")).agg(
+            F.sum("_walks").alias("_walks"))
+        first = False
+    return steps.groupBy("emp").agg(
+        F.sum("_direct").cast("bigint").alias("direct_reportees"),
+        F.sum("_total").cast("bigint").alias("total_reportees"))
+
+
+def _ids_reaching_loops(rows: DataFrame) -> DataFrame:
+    """Supervisor ids (_up) from which some upward line never ends.
+
+    Drops, round by round, the supervisors whose own supervisors have all been
+    dropped; what no round drops leads into a loop.  Only edges between
+    supervisors take part.
+    """
+    edges = rows.where(F.col("emp").isNotNull() & F.col("suprvsr").isNotNull()).select(
+        F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next"))
+    supervisors = edges.select(F.col("_up_next").alias("_up")).distinct()
+    left = _materialise(edges.join(supervisors, "_up", "left_semi").distinct())
+    before, count = None, left.count()
+    while count and count != before:
+        alive = left.select(F.col("_up").alias("_up_next")).distinct()
+        left = _materialise(left.join(alive, "_up_next", "left_semi"))
+        before, count = count, left.count()
+    return left.select("_up").distinct()
 
 
 def top_managers(counts: DataFrame, n: int = 100) -> DataFrame:

@@ -33,12 +33,6 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def as_bigint(df: DataFrame, *names: str) -> DataFrame:
-    for name in names:
-        df = df.withColumn(name, F.col(name).cast("bigint"))
-    return df
-
-
 def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], name: str,
                          broadcast_rows: int = NUMBERING_BROADCAST_ROWS) -> DataFrame:
     """``row_number() OVER (PARTITION BY group ORDER BY order)`` for keys with few values.

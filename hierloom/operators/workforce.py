@@ -185,11 +185,12 @@ def rehires(history: DataFrame) -> DataFrame:
 def history_integrity_check(history: DataFrame) -> DataFrame:
     """Per emp and issue, the rows breaking the model: several open rows, overlaps, bad dates.
 
-    Open rows and bad dates are plain per-emp counts.  Overlaps need each
-    valid interval beside its neighbours, so intervals are first reduced to
-    distinct (emp, start, end) with their copies: copies of one interval
-    overlap each other, and the ordered window then sees every distinct
-    interval once, however many times one emp repeats a row.
+    Open rows and bad dates are plain per-emp counts.  For overlaps, valid
+    intervals are reduced to one row per (emp, start) with their number and
+    latest end.  Intervals of one start overlap each other; a single one
+    overlaps if an earlier start reaches it or the next start lies within it.
+    So an emp has at most one row per calendar day in the window, whatever it
+    holds, the rows without an emp included.
     """
     st, end = F.col("rpt_st_dt"), F.col("rpt_end_dt")
     counts = history.groupBy("emp").agg(
@@ -198,16 +199,15 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
         F.count_if(st.isNull()).alias("null_start"),
         F.count_if(end.isNull()).alias("null_end"),
     )
-    intervals = history.where(st.isNotNull() & end.isNotNull() & (st <= end)).groupBy(
-        "emp", F.col("rpt_st_dt").alias("_s"), F.col("rpt_end_dt").alias("_e")).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy("emp").orderBy(asc("_s"), asc("_e"))
-    before = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min("_s").over(w.rowsBetween(1, Window.unboundedFollowing))
-    flagged = intervals.withColumn(
-        "_flag", (F.col("_copies") >= 2) | F.coalesce(before >= F.col("_s"), F.lit(False))
-        | F.coalesce(after <= F.col("_e"), F.lit(False))).where(F.col("_flag"))
-    overlaps = flagged.groupBy(F.col("emp").alias("_emp")).agg(F.sum("_copies").alias("overlap"))
+    starts = history.where(st.isNotNull() & end.isNotNull() & (st <= end)).groupBy(
+        "emp", F.col("rpt_st_dt").alias("_s")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("rpt_end_dt").alias("_e"))
+    w = Window.partitionBy("emp").orderBy("_s")
+    reached = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("_s")
+    entered = F.lead("_s").over(w) <= F.col("_e")
+    flagged = starts.withColumn(
+        "_flag", (F.col("_rows") >= 2) | F.coalesce(reached, F.lit(False)) | F.coalesce(entered, F.lit(False)))
+    overlaps = flagged.where(F.col("_flag")).groupBy(F.col("emp").alias("_emp")).agg(F.sum("_rows").alias("overlap"))
     joined = counts.join(overlaps, counts["emp"].eqNullSafe(overlaps["_emp"]), "left").select(
         "emp",
         F.when(F.col("_open") >= 2, F.col("_open")).otherwise(F.lit(0)).alias("multiple_open"),

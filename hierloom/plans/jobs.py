@@ -146,12 +146,11 @@ def supervisor_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_history_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the merged rows to a staging copy, then replaces the history with it."""
+    """Publishes the history as the original job merges it and returns it as readers see it."""
     merged = hs.merge_history_as_coded(_history(spark, data_dir), _log(spark, data_dir), AS_OF)
     store = scratch_path(spark, "history")
-    merged.write.parquet(f"{store}/staging")
-    spark.read.schema(HISTORY_SCHEMA).parquet(f"{store}/staging").write.parquet(f"{store}/published")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{store}/published")
+    snapshots.publish(merged, store)
+    return snapshots.read_published(spark, store, HISTORY_SCHEMA)
 
 
 def merge_history_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +238,11 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subordinate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hi.subordinate_counts(hi.hierarchy_closure(_history(spark, data_dir)))
+    return hi.subordinate_counts(_history(spark, data_dir))
 
 
 def largest_orgs_top100(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hi.top_managers(hi.subordinate_counts(hi.hierarchy_closure(_history(spark, data_dir))), 100)
+    return hi.top_managers(hi.subordinate_counts(_history(spark, data_dir)), 100)
 
 
 def find_reporting_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,13 +263,13 @@ def stale_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_chart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history(spark, data_dir)
-    counts = hi.subordinate_counts(hi.hierarchy_closure(history))
+    counts = hi.subordinate_counts(history)
     return wf.org_chart(history, hi.org_depth(history), counts)
 
 
 def approx_span_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history(spark, data_dir)
-    return wf.approx_span_quantiles(hi.subordinate_counts(hi.hierarchy_closure(history)), history)
+    return wf.approx_span_quantiles(hi.subordinate_counts(history), history)
 
 
 # Workforce analytics
@@ -359,7 +358,7 @@ def seed_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # consumed and returns the table it maintains, as a reader sees it.
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_source.file_records(spark, data_dir, f"{tb.RECORDS_TABLE}.parquet")
+    return stream_source.table_records(spark, f"{data_dir}/{tb.RECORDS_TABLE}.parquet")
 
 
 def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

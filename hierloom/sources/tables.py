@@ -9,7 +9,6 @@ from hierloom.schema import EVENT_COLUMNS, HISTORY_COLUMNS
 HISTORY_TABLE = "org_history"
 CHANGE_LOG_TABLE = "change_log"
 RECORDS_TABLE = "change_records"
-GRADE_SCALE_TABLE = "grade_scale"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -18,12 +18,19 @@ def kafka_records(spark: SparkSession, servers: str, topic: str, starting_offset
     )
 
 
-def file_records(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+def table_records(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records of a Parquet table with the topic's columns, be it one file or a folder of part files.
+
+    A streaming source takes a folder or a pattern, not a single file.  The pattern
+    made here matches the table's own path alone, so either shape is read whole.
+    """
+    return file_records(spark, f"{table_path[:-1]}[{table_path[-1]}]", max_files_per_trigger)
+
+
+def file_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 fmt: str = "parquet") -> DataFrame:
     """Records landed as files with the topic's record columns; new files form new micro-batches."""
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -106,3 +106,5 @@ def test_holdout_evaluation_row(spark):
     assert r["test_examples"] == expected
     assert 0 < r["test_resignations"] < r["test_examples"]
     assert r["auc"] > 0.75
+    # Unweighted scores are probabilities: their mean is close to the share that resigned.
+    assert abs(r["mean_probability"] - r["resigned_share"]) < 0.3 * r["resigned_share"]
