@@ -34,14 +34,17 @@ def normalised_lines(text: Column) -> Column:
     grant ("Released under the ...") becomes "under".
     """
 
-    def normal(line: Column) -> Column:
-        line = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-        for spelling, common in SPELLINGS.items():
-            line = F.regexp_replace(line, rf"\b{spelling}(?!\p{{L}})" if spelling[-1] != " " else rf"\b{spelling}(?=\d)", common)
-        return F.regexp_replace(line, GRANT, "under ")
+    def respelled(line: Column) -> Column:
+        common = line
+        for spelling, word in SPELLINGS.items():
+            end = r"(?=\d)" if spelling.endswith(" ") else r"(?!\p{L})"
+            common = F.regexp_replace(common, rf"\b{spelling}{end}", word)
+        # Few lines hold any of the spellings or a grant; the others are done.
+        return F.when(line.rlike("|".join([*SPELLINGS, " under "])), F.regexp_replace(common, GRANT, "under ")).otherwise(line)
 
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(COPYRIGHT_LINE) & line.rlike(r"[\p{L}\p{N}]"))
-    return F.transform(lines, normal)
+    plain = F.transform(lines, lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
+    return F.transform(plain, respelled)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -62,7 +65,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     a single line is.  Each finding is listed once per doc_id; documents without one,
     and NULL or empty texts, are not listed.
     """
-    lines = docs.select("doc_id", normalised_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
+    lines = docs.select("doc_id", normalised_lines(F.col("text")).alias("lines"))
     whole = F.struct(_digest(F.array_join("lines", " ")).alias("digest"), F.lit(True).alias("whole_text"))
     single = F.transform(
         F.array_distinct("lines"), lambda line: F.struct(_digest(line).alias("digest"), F.lit(False).alias("whole_text"))
