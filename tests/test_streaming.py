@@ -77,7 +77,7 @@ def test_latest_state_over_several_batches(spark, small):
 def test_dedupe_and_daily_volume_match_batch(spark, small):
     records = tb.read_records(spark, small)
     store = tempfile.mkdtemp(prefix="dedupe-")
-    stream = source.file_records(spark, small, "change_records.parquet")
+    stream = source.table_records(spark, f"{small}/change_records.parquet")
     state.dedupe_records_stream(stream, f"{store}/d", f"{store}/cp1").awaitTermination()
     got = state.read_distinct_records(spark, f"{store}/d")
     valued = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
