@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from hierloom.operators.history import current_rows
 from hierloom.operators.ordering import asc, desc, first_per_group
+from hierloom.operators.lineage import DEFAULT_BROADCAST_ROWS
+from hierloom.operators.lineage import broadcast_within as _sized
 from hierloom.operators.lineage import materialise as _materialise
 
-# Largest edge table (rows) that is broadcast to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def _sized(df: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``broadcast_rows``."""
-    return F.broadcast(df) if df.count() <= broadcast_rows else df
-
 
 def _contains(path, value):
     return F.coalesce(F.array_contains(path, value), F.lit(False))

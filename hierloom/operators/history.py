@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierloom.operators.events import latest_events, posting_window, version_end
-from hierloom.operators.lineage import materialise
+from hierloom.operators.lineage import broadcast_within, materialise
 from hierloom.operators.ordering import asc, desc, first_per_group
 from hierloom.schema import HISTORY_COLUMNS, OPEN_DATE
 
@@ -94,9 +94,11 @@ def with_supervisor_path(versions: DataFrame, history: DataFrame) -> DataFrame:
     """Add suprvsr_hier = suprvsr, '-', the path of the supervisor's latest stored version.
 
     An unknown supervisor gives its bare id; trailing dashes are removed, so
-    a NULL or '' supervisor gives ''.
+    a NULL or '' supervisor gives ''.  The history is reduced to the
+    supervisors that ``versions`` name before their latest versions are ranked.
     """
-    reference = latest_version(history).select(
+    named = materialise(versions.where(F.col("suprvsr").isNotNull()).select(F.col("suprvsr").alias("emp")).distinct())
+    reference = latest_version(history.join(broadcast_within(named), "emp", "left_semi")).select(
         F.col("emp").alias("_ref_emp"), F.col("suprvsr_hier").alias("_ref_path")
     )
     joined = versions.join(reference, versions["suprvsr"] == reference["_ref_emp"], "left")
@@ -162,23 +164,20 @@ def apply_versions(history: DataFrame, events: DataFrame) -> DataFrame:
     Each winning event replaces all stored versions with the same emp and
     start; it keeps the least stored path among replaced rows with the same
     supervisor, otherwise it takes a path built from the stored history.  The
-    new versions (bounded by the events, not the history) are materialised
-    once, since the replacement and the sequencing both read them.
+    new versions are bounded by the events, not the history: they are
+    materialised and, within a row limit, broadcast to the history's joins.
     """
-    win = winning_events(events)
-    new = with_supervisor_path(
-        win.select(
-            "emp", "grade",
-            F.col("effective_dt").alias("rpt_st_dt"),
-            version_end(F.col("status"), F.col("effective_dt")).alias("rpt_end_dt"),
-            "suprvsr",
-        ),
-        history,
-    )
+    win = materialise(winning_events(events).select(
+        "emp", "grade",
+        F.col("effective_dt").alias("rpt_st_dt"),
+        version_end(F.col("status"), F.col("effective_dt")).alias("rpt_end_dt"),
+        "suprvsr",
+    ))
+    new = with_supervisor_path(win, history)
     replaced_paths = (
         history.alias("h")
         .join(
-            new.select("emp", "rpt_st_dt", "suprvsr").alias("n"),
+            broadcast_within(win.select("emp", "rpt_st_dt", "suprvsr")).alias("n"),
             (F.col("h.emp") == F.col("n.emp"))
             & (F.col("h.rpt_st_dt") == F.col("n.rpt_st_dt"))
             & (F.col("h.suprvsr") == F.col("n.suprvsr")),
@@ -192,7 +191,8 @@ def apply_versions(history: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("suprvsr_hier", F.coalesce(F.col("_kept_path"), F.col("suprvsr_hier")))
         .select(*HISTORY_COLUMNS)
     )
-    kept = history.join(new.select("emp", "rpt_st_dt"), ["emp", "rpt_st_dt"], "left_anti").select(*HISTORY_COLUMNS)
+    replaced = broadcast_within(new.select("emp", "rpt_st_dt"))
+    kept = history.join(replaced, ["emp", "rpt_st_dt"], "left_anti").select(*HISTORY_COLUMNS)
     return sequence_versions(kept.unionByName(new))
 
 
@@ -202,11 +202,11 @@ def merge_history_sequenced(history: DataFrame, events: DataFrame, as_of: dt.dat
 
 
 def merge_diff(coded: DataFrame, sequenced: DataFrame) -> DataFrame:
-    """Rows in exactly one of two merged histories, tagged by side (NULLs compare equal)."""
-    a = coded.select(*HISTORY_COLUMNS)
-    b = sequenced.select(*HISTORY_COLUMNS)
-    return (
-        a.subtract(b).withColumn("side", F.lit("coded_only"))
-        .unionByName(b.subtract(a).withColumn("side", F.lit("sequenced_only")))
-        .select("side", *HISTORY_COLUMNS)
-    )
+    """Rows in exactly one of two merged histories, tagged by side (NULLs compare equal).
+
+    Both sides go through one group-by, so each merge is computed once.
+    """
+    both = coded.select(*HISTORY_COLUMNS, F.lit("coded_only").alias("side")).unionByName(
+        sequenced.select(*HISTORY_COLUMNS, F.lit("sequenced_only").alias("side")))
+    sides = both.groupBy(*HISTORY_COLUMNS).agg(F.min("side").alias("side"), F.max("side").alias("_other"))
+    return sides.where(F.col("side") == F.col("_other")).select("side", *HISTORY_COLUMNS)

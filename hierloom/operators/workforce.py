@@ -110,15 +110,32 @@ def _consecutive(history: DataFrame) -> DataFrame:
     sit next to each other and never differ; they are counted into ``_copies``
     by a partially aggregated group-by before the window, which then sees each
     distinct version once even when one emp repeats a row a great many times.
+
+    Windows span one emp and month of start, so the rows without an emp, which
+    grow with the table, are spread over its months.  The first version of a
+    month follows the last one of the emp's month before.
     """
+    version = F.struct("grade", "suprvsr")
     distinct = history.where(F.col("rpt_st_dt").isNotNull()).groupBy("emp", *VERSION_ORDER).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy("emp").orderBy(*[asc(c) for c in VERSION_ORDER])
-    return distinct.select(
+        F.count(F.lit(1)).alias("_copies")).withColumn("_month", F.trunc("rpt_st_dt", "month"))
+    w = Window.partitionBy("emp", "_month").orderBy(*[asc(c) for c in VERSION_ORDER])
+    rows = distinct.select(
+        "emp", "grade", "suprvsr", "_copies", "_month",
+        F.lag(version).over(w).alias("_before"),
+        F.lead(F.lit(True)).over(w).isNull().alias("_closes_month"),
+    )
+    carried = rows.where("_closes_month").select(
+        F.col("emp").alias("_emp"),
+        F.lead("_month").over(Window.partitionBy("emp").orderBy("_month")).alias("_next_month"),
+        version.alias("_carried"),
+    )
+    follows = F.col("_before").isNull() & (F.col("_month") == F.col("_next_month"))
+    previous = F.coalesce("_before", "_carried")
+    return rows.join(carried, rows["emp"].eqNullSafe(carried["_emp"]) & follows, "left").select(
         "emp", "grade", "suprvsr", "_copies",
-        F.lag("grade").over(w).alias("_prev_grade"),
-        F.lag("suprvsr").over(w).alias("_prev_suprvsr"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
+        previous["grade"].alias("_prev_grade"),
+        previous["suprvsr"].alias("_prev_suprvsr"),
+        previous.isNotNull().alias("_has_prev"),
     )
 
 
