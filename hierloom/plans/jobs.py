@@ -19,6 +19,7 @@ from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
 from hierloom.operators import records as rc
 from hierloom.operators import reports as rp
+from hierloom.operators import retention
 from hierloom.operators import workforce as wf
 from hierloom.plans import refresh
 from hierloom.schema import EVENT_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -322,6 +323,10 @@ def orphaned_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.orphaned_supervisors(_history(spark, data_dir))
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_curve(_history(spark, data_dir), AS_OF)
+
+
 def resignation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the resignation classifier on past cutoffs and scores the employees of the run date."""
     return risk.resignation_risk(_history(spark, data_dir), _log(spark, data_dir), AS_OF)

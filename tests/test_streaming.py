@@ -106,3 +106,20 @@ def test_stream_merge_matches_batch_merge_in_any_batch_order(spark, small):
                                    f"{store}/cp").awaitTermination()
     got = normalise(map(tuple, merge.current_history(spark, store).collect()))
     assert got == expected
+
+
+def test_batches_store_only_what_they_change(spark, tmp_path):
+    table, keys = str(tmp_path / "t"), ["id"]
+    batches = [[(1, "a"), (2, "a")], [(2, "b"), (None, "b")], [(3, "c")], [(1, "d")]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # the second time, the batch is replayed
+            state.upsert(spark.createDataFrame(rows, "id int, x string"), i, table, keys, compact_after=3)
+
+    def read(**limits):
+        return {tuple(r) for r in state.read_upserted(spark, table, keys, **limits).collect()}
+
+    assert read() == {(1, "d"), (2, "b"), (None, "b"), (3, "c")}
+    assert read(below=3) == {(1, "a"), (2, "b"), (None, "b"), (3, "c")}
+    assert read(below=1) == {(1, "a"), (2, "a")}
+    assert spark.read.parquet(f"{table}/changes/v=3").count() == 1
+    assert spark.read.parquet(f"{table}/base/v=2").count() == 4
