@@ -394,15 +394,50 @@ def _components_of_roots(edges: DataFrame, colour: DataFrame) -> DataFrame:
         frontier = reached
 
 
+def _double_runs(edges: DataFrame) -> DataFrame:
+    """Where the run of every id with exactly one edge in and one out leads.
+
+    Such ids form runs between the others, and plain loops.  By pointer
+    doubling, each round joins an id's stretch of the run with the one that
+    follows, so a run or loop of n ids takes about log2(n) rounds.  Returns per
+    id: nxt, the id after the run; tail, the run's last id; and least, the
+    smallest id of the stretch.  On a plain loop looped is true, and least is
+    the loop's smallest id: once a round closes no run and lowers no least,
+    every stretch has gone round its loop.
+    """
+    outwards = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_n"), F.min("dst").alias("nxt"))
+    inwards = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+    single = outwards.where(F.col("_n") == 1).join(inwards.where(F.col("_n") == 1), "id", "left_semi").select("id", "nxt")
+    known = single.select(F.col("id").alias("nxt"), F.lit(True).alias("_known"))
+    runs = _materialise(single.join(known, "nxt", "left").select(
+        "id", "nxt", F.col("id").alias("tail"), F.col("id").alias("least"),
+        F.col("_known").isNotNull().alias("looped"), F.lit(True).alias("_changed")))
+    while True:
+        still_open, changed = runs.agg(F.count_if("looped"), F.count_if("_changed")).first()
+        if not still_open or not changed:
+            return runs.drop("_changed")
+        ahead = runs.select(*[F.col(c).alias(f"_a_{c}") for c in ("id", "nxt", "tail", "least", "looped")])
+        stepped = runs.where("looped").join(ahead, F.col("nxt") == F.col("_a_id")).select(
+            "id",
+            F.col("_a_nxt").alias("nxt"),
+            F.col("_a_tail").alias("tail"),
+            F.least("least", "_a_least").alias("least"),
+            F.col("_a_looped").alias("looped"),
+            (~F.col("_a_looped") | (F.col("_a_least") < F.col("least"))).alias("_changed"),
+        )
+        runs = _materialise(runs.where(~F.col("looped")).withColumn("_changed", F.lit(False)).unionByName(stepped))
+
+
 def find_reporting_cycles(history: DataFrame) -> DataFrame:
     """Employees whose current reporting line loops back to them, grouped by loop.
 
     The loops are the strongly connected components of the current reporting
-    graph that hold an edge.  Edges that cannot lie on a loop are trimmed first;
-    then each round colours the remainder with the least id reaching each node,
-    collects every colour's component by a backward walk from its root, and
-    removes the components found.  No step pairs up the members of a loop, so a
-    loop holding a third of all employees costs as much as any other walk.
+    graph that hold an edge.  Edges that cannot lie on a loop are trimmed first.
+    Plain loops are found by pointer doubling, which also contracts the runs
+    between ids with several edges to one edge each.  In what is left, each
+    round colours the ids with the least one reaching them, collects every
+    colour's component by a backward walk from its root, and removes the
+    components found.  No step pairs up the members of a loop.
     """
     edges = _materialise(
         current_rows(history)
@@ -411,27 +446,35 @@ def find_reporting_cycles(history: DataFrame) -> DataFrame:
         .distinct()
     )
     self_loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
-    found = []
     edges = _trim_to_loops(edges)
+    runs = _double_runs(edges)
+    between = runs.where(~F.col("looped"))
+    entered = between.select(F.col("id").alias("dst"), F.col("nxt").alias("_end"), "tail")
+    contracted = _materialise(
+        edges.join(runs.select(F.col("id").alias("src")), "src", "left_anti")
+        .join(entered, "dst", "left")
+        .select("src", F.coalesce("_end", "dst").alias("dst"), "tail")
+    )
+    members = runs.where("looped").select("id", F.col("least").alias("group_id"))
+    edges = contracted.select("src", "dst").distinct()
     while not edges.isEmpty():
         components = _components_of_roots(edges, _colour_forward(edges))
-        found.append(components)
+        # A run lies on a loop if both its ends belong to the same component.
+        ends = contracted.where(F.col("tail").isNotNull()).join(components.withColumnRenamed("id", "src"), "src").join(
+            components.select(F.col("id").alias("dst"), F.col("group_id").alias("_end_group")), "dst")
+        on_loops = ends.where(F.col("group_id") == F.col("_end_group")).select("tail", "group_id")
+        members = members.unionByName(components).unionByName(between.join(on_loops, "tail").select("id", "group_id"))
         done = components.select("id")
         remaining = (
             edges.join(done.select(F.col("id").alias("src")), "src", "left_anti")
             .join(done.select(F.col("id").alias("dst")), "dst", "left_anti")
         )
         edges = _trim_to_loops(_materialise(remaining))
-    if not found:
-        return history.sparkSession.createDataFrame([], "emp string, group_id string, group_size bigint")
-    members = found[0]
-    for part in found[1:]:
-        members = members.unionByName(part)
-    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    sizes = members.groupBy("group_id").agg(F.min("id").alias("_least"), F.count(F.lit(1)).cast("bigint").alias("group_size"))
     # One row per loop; broadcast (after a count check) so a loop holding a
     # third of all members is not joined in one task.
     sized = members.join(_sized(_materialise(sizes), DEFAULT_BROADCAST_ROWS), "group_id")
     looped = sized.where(F.col("group_size") >= 2).unionByName(
-        sized.where(F.col("group_size") == 1).join(self_loops, "id", "left_semi")
+        sized.where(F.col("group_size") == 1).join(self_loops, "id", "left_semi").select(*sized.columns)
     )
-    return looped.select(F.col("id").alias("emp"), "group_id", "group_size")
+    return looped.select(F.col("id").alias("emp"), F.col("_least").alias("group_id"), "group_size")

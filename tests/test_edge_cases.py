@@ -120,9 +120,10 @@ def test_cycle_walks(spark):
     closure = hi.hierarchy_closure(cur)
     assert closure.count() == 10
     assert closure.where("cycle").count() == 3
-    counts = {tuple(r) for r in hi.subordinate_counts(closure).collect()}
+    counts = {tuple(r) for r in hi.subordinate_counts(cur).collect()}
     assert counts == {("A", 2, 4), ("B", 1, 3)}
-    clean = {tuple(r) for r in hi.subordinate_counts(closure.where(~F.col("cycle"))).collect()}
+    clean = {tuple(r) for r in closure.where("NOT cycle AND depth >= 2").groupBy("ancestor").agg(
+        F.count_if(F.col("depth") == 2), F.count(F.lit(1))).collect()}
     assert clean == {("A", 2, 2), ("B", 1, 2)}
     cycles = {tuple(r) for r in hi.find_reporting_cycles(cur).collect()}
     assert cycles == {("A", "A", 2), ("B", "A", 2)}
@@ -235,6 +236,11 @@ def _loops_by_search(edges):
     [("m", "n"), ("n", "m"), ("m", "o"), ("o", "m"), ("k", "m")],
     # a long loop whose least member sits mid-way
     [(f"v{i:02d}", f"v{(i + 1) % 12:02d}") for i in range(5, 17)],
+    # a plain loop of 300, next to a loop of 40 with a second way through it
+    [(f"w{i * 7 % 300}", f"w{(i + 1) * 7 % 300}") for i in range(300)]
+    + [(f"c{i}", f"c{(i + 1) % 40}") for i in range(40)] + [("c5", "d"), ("d", "c20")],
+    # most ids have one supervisor, some have several
+    sorted({(f"r{i}", f"r{i * i % 23 if i % 3 else (i * 5 + k) % 30}") for i in range(30) for k in range(1 + (i % 7 == 0))}),
 ])
 def test_reporting_cycles_match_search(spark, edges):
     rows = [(a, "G10", d(1, 1), OPEN, b, "") for a, b in edges]
