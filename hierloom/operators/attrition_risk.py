@@ -99,9 +99,8 @@ def example_features(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
     )
     reports = valid.where(F.col("suprvsr").isNotNull() & (F.col("suprvsr") != F.col("emp"))).groupBy(
         F.col("suprvsr").alias("emp"), "cutoff").agg(F.countDistinct("emp").alias("direct_reports"))
-    so_far = _per_cutoff(versions, st, F.lit(cutoffs.last), cutoffs, "emp").groupBy("emp", "cutoff").agg(
-        F.count(F.lit(1)).alias("versions_so_far"))
-    first_start = versions.groupBy("emp").agg(F.min("rpt_st_dt").alias("_first_start"))
+    so_far = _per_cutoff(versions, st, F.lit(cutoffs.last), cutoffs, "emp", "rpt_st_dt").groupBy("emp", "cutoff").agg(
+        F.count(F.lit(1)).alias("versions_so_far"), F.min("rpt_st_dt").alias("_first_start"))
 
     events = log.where(F.col("emp").isNotNull() & F.col("posted_dt").isNotNull())
     status = F.upper(F.trim(F.col("status")))
@@ -126,7 +125,6 @@ def example_features(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
         .join(so_far, ["emp", "cutoff"], "left")
         .join(recent, ["emp", "cutoff"], "left")
         .join(notice, ["emp", "cutoff"], "left")
-        .join(first_start, "emp", "left")
     )
     days_since = F.datediff("cutoff", "_last_posted")
     return joined.select(

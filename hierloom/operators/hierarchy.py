@@ -165,7 +165,7 @@ def _blocked(candidate: Column) -> Column:
     return candidate.isNull() | (candidate == F.lit("")) | F.coalesce(candidate == F.col("emp"), F.lit(False))
 
 
-def _chains_from_every_id(parents: DataFrame, broadcast_rows: int) -> DataFrame:
+def chains_from_every_id(parents: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """For every id, the walk up its parents: the id, its parent, ... as an array.
 
     The walk stops after an id with no current row, before a NULL or '' parent
@@ -218,16 +218,24 @@ def _blocked_id(candidate: Column) -> Column:
     return candidate.isNull() | (candidate == F.lit(""))
 
 
+def chains_of(parents: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """(emp, chain): the ids above every _id of ``parents``, which has one row per _id."""
+    parents = _materialise(parents.where(F.col("_id").isNotNull()))
+    walks = chains_from_every_id(parents, broadcast_rows)
+    return walks.join(parents.select(F.col("_id").alias("id")), "id", "left_semi").select(
+        F.col("id").alias("emp"), F.slice("chain", F.lit(2), F.size("chain")).alias("chain"))
+
+
 def supervisor_chains(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The rebuilt chain of supervisors for every distinct current (emp, suprvsr) pair.
 
     The chain starts at suprvsr and follows each id's parent.  It stops after an
     id with no current row, before a NULL or '' parent, and before an id already
     on the chain or equal to the emp.  Returns emp, suprvsr, chain (array).
-    The walk from every id is computed once (see ``_chains_from_every_id``);
+    The walk from every id is computed once (see ``chains_from_every_id``);
     each pair takes the walk of its supervisor, cut before the emp.
     """
-    walks = _chains_from_every_id(_materialise(parent_map(history)), broadcast_rows)
+    walks = chains_from_every_id(_materialise(parent_map(history)), broadcast_rows)
     starts = current_rows(history).select("emp", "suprvsr").distinct()
     joined = starts.join(walks, starts["suprvsr"] == walks["id"], "left").select(
         "emp", "suprvsr",

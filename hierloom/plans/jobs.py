@@ -17,6 +17,7 @@ from hierloom.operators import attrition_risk as risk
 from hierloom.operators import events as ev
 from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
+from hierloom.operators import lines as ln
 from hierloom.operators import records as rc
 from hierloom.operators import reports as rp
 from hierloom.operators import retention
@@ -27,6 +28,7 @@ from hierloom.session import scratch_path
 from hierloom.sources import snapshots
 from hierloom.sources import tables as tb
 from hierloom.sources.writer import write_table as _write_table
+from hierloom.streaming import alerts as stream_alerts
 from hierloom.streaming import ingest as stream_ingest
 from hierloom.streaming import merge as stream_merge
 from hierloom.streaming import source as stream_source
@@ -36,6 +38,10 @@ from hierloom.streaming import state as stream_state
 AS_OF = dt.date(2026, 3, 16)
 # Default day of point-in-time views.
 ON = dt.date(2026, 1, 1)
+# First of the fortnightly runs.
+FIRST_RUN = dt.date(2025, 4, 15)
+# Most record files that one micro-batch reads, so a backlog comes in steps.
+FILES_PER_BATCH = 1000
 # Default manager whose organisation is listed.
 SUBTREE_ROOT = "E2"
 
@@ -187,7 +193,16 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biweekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.biweekly_backfill(_history(spark, data_dir), _log(spark, data_dir),
-                                     dt.date(2025, 4, 15), dt.date(2026, 3, 31), scratch_path(spark, "backfill"))
+                                     FIRST_RUN, dt.date(2026, 3, 31), scratch_path(spark, "backfill"))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.repair_run(_history(spark, data_dir), scratch_path(spark, "repair"))
+
+
+def late_change_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.late_change_catch_up(_history(spark, data_dir), _records(spark, data_dir), FIRST_RUN,
+                                        scratch_path(spark, "catch_up"))
 
 
 def rebuild_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +288,19 @@ def approx_span_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.approx_span_quantiles(hi.subordinate_counts(history), history)
 
 
+def reporting_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ln.reporting_line_changes(_history(spark, data_dir))
+
+
+def reassign_orphaned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ln.reassign_orphaned_reports(_history(spark, data_dir))
+
+
+def team_headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount changes per manager over the fortnight before the run date."""
+    return ln.team_headcount_bridge(_history(spark, data_dir), AS_OF - dt.timedelta(days=14), AS_OF)
+
+
 # Workforce analytics
 
 def headcount_by_grade_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +391,7 @@ def seed_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # consumed and returns the table it maintains, as a reader sees it.
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_source.table_records(spark, f"{data_dir}/{tb.RECORDS_TABLE}.parquet")
+    return stream_source.table_records(spark, f"{data_dir}/{tb.RECORDS_TABLE}.parquet", FILES_PER_BATCH)
 
 
 def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,3 +438,10 @@ def stream_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_merge.stream_merge_history(_record_stream(spark, data_dir), _history(spark, data_dir), store,
                                       f"{store}/_checkpoint").awaitTermination()
     return stream_merge.current_history(spark, store)
+
+
+def stream_resignation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "resignation_clusters")
+    stream_alerts.resignation_clusters_stream(_record_stream(spark, data_dir), store,
+                                              f"{store}/_checkpoint").awaitTermination()
+    return stream_alerts.read_resignation_clusters(spark, store)

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from hierloom.functions.checks import violation_codes
 from hierloom.operators import reports
-from hierloom.operators.history import merge_history_as_coded, merge_history_sequenced
-from hierloom.schema import EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
+from hierloom.operators.history import apply_versions, merge_history_as_coded, merge_history_sequenced
+from hierloom.operators.lineage import materialise
+from hierloom.operators.repair import missed_changes, repair_history, standardised
+from hierloom.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
 from hierloom.sources import snapshots
 
 MERGES: dict[str, Callable[[DataFrame, DataFrame, dt.date], DataFrame]] = {
@@ -98,7 +100,7 @@ def persist_reports(history: DataFrame, as_of: dt.date, store: str) -> DataFrame
     spark = history.sparkSession
     results = []
     for name, report in documented_reports(history, as_of).items():
-        key = REPORT_KEYS[name]
+        report, key = materialise(report), REPORT_KEYS[name]
         # A group-by counts copies with a map-side partial count; a window over
         # the key would send every copy of a repeated key to one task.
         copies = report.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
@@ -145,3 +147,24 @@ def seed_history_load(history: DataFrame, store: str) -> DataFrame:
     history.select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{store}/org_history")
     loaded = spark.read.schema(HISTORY_SCHEMA).parquet(f"{store}/org_history")
     return loaded.withColumn("violations", violation_codes(not_null=("rpt_st_dt", "rpt_end_dt")))
+
+
+def repair_run(history: DataFrame, store: str) -> DataFrame:
+    """Publish the repaired history under ``store``/history; unusable rows go to ``store``/quarantine as they were."""
+    spark = history.sparkSession
+    rows = standardised(history)
+    rows.where(F.col("reason") != "").select("original.*", "reason").write.parquet(f"{store}/quarantine")
+    snapshots.publish(repair_history(rows), f"{store}/history")
+    return snapshots.read_published(spark, f"{store}/history", HISTORY_SCHEMA)
+
+
+def late_change_catch_up(history: DataFrame, records: DataFrame, first_run: dt.date, store: str) -> DataFrame:
+    """Merge the changes that came too late for their run and publish the history under ``store``/history.
+
+    The changes, with arrival time and due run, are kept in ``store``/missed.
+    """
+    spark = history.sparkSession
+    missed_changes(records, first_run).write.parquet(f"{store}/missed")
+    missed = spark.read.parquet(f"{store}/missed").select(*EVENT_COLUMNS)
+    snapshots.publish(apply_versions(history, missed).select(*HISTORY_COLUMNS), f"{store}/history")
+    return snapshots.read_published(spark, f"{store}/history", HISTORY_SCHEMA)

@@ -72,7 +72,7 @@ def read_upserted(spark: SparkSession, table: str, keys: list[str], below: int |
     return first_per_group(reduce(DataFrame.unionByName, parts), keys, [F.col("v").desc()]).drop("v")
 
 
-def _run(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def run_batches(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
@@ -101,7 +101,7 @@ def latest_state_stream(records: DataFrame, table: str, checkpoint: str, availab
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id, table, ["emp"])
 
-    return _run(latest, handle, checkpoint, "update", available_now)
+    return run_batches(latest, handle, checkpoint, "update", available_now)
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
@@ -127,7 +127,7 @@ def daily_volume_stream(records: DataFrame, table: str, checkpoint: str, availab
         )
         upsert(result, batch_id, f"{table}/result", VOLUME_KEYS)
 
-    return _run(counters, handle, checkpoint, "update", available_now)
+    return run_batches(counters, handle, checkpoint, "update", available_now)
 
 
 def read_daily_volume(spark: SparkSession, table: str) -> DataFrame:
@@ -156,7 +156,7 @@ def dedupe_records_stream(records: DataFrame, table: str, checkpoint: str,
         fresh.select("partition", "offset", "value").write.mode("overwrite").parquet(
             f"{table}/emitted/batch_id={batch_id}")
 
-    return _run(first, handle, checkpoint, "update", available_now)
+    return run_batches(first, handle, checkpoint, "update", available_now)
 
 
 def read_distinct_records(spark: SparkSession, table: str) -> DataFrame:
