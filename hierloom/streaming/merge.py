@@ -3,11 +3,11 @@
 The history table is the state.  Each micro-batch's decoded events are merged
 the sequenced way (no posting window), current paths are rebuilt, and the new
 history is published as the snapshot named by the batch id.  The winning event
-of every (emp, effective_dt) seen so far is kept as a second snapshot table, so
-a late event that loses to an earlier-arrived one changes nothing.  A batch
-whose snapshots are both complete is skipped after a restart, and a batch is
-always recomputed from the snapshots published before it, so a replay gives
-the same result.
+of every (emp, effective_dt) seen so far is kept in a second table, so a late
+event that loses to an earlier-arrived one changes nothing; a batch adds only
+the winners that it changed.  A batch that is complete in both tables is
+skipped after a restart, and a batch is always recomputed from what was
+published before it, so a replay gives the same result.
 """
 
 from __future__ import annotations
@@ -17,33 +17,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hierloom.operators.hierarchy import rebuild_paths
 from hierloom.operators.history import apply_versions, current_rows, winning_events
+from hierloom.operators.lineage import broadcast_within, materialise
 from hierloom.operators.records import decode_events
 from hierloom.schema import EVENT_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
 from hierloom.sources import snapshots
+from hierloom.streaming.state import read_upserted, upsert
+
+WINNER_KEYS = ["emp", "effective_dt"]
 
 
 def merge_batch(events: DataFrame, batch_id: int, opening: DataFrame, store: str) -> None:
     spark = events.sparkSession
-    history_root, winners_root = f"{store}/history", f"{store}/winners"
-    if snapshots.is_published(spark, history_root, batch_id) and snapshots.is_published(spark, winners_root, batch_id):
+    history_root, winners = f"{store}/history", f"{store}/winners"
+    merged_before = snapshots.is_published(spark, history_root, batch_id)
+    if merged_before and snapshots.is_published(spark, f"{winners}/changes", batch_id):
         return
-    candidates = winning_events(events).select(*EVENT_COLUMNS)
-    before = snapshots.latest_version(spark, winners_root, below=batch_id)
-    if before is None:
-        winners = candidates
-        changed = candidates
-    else:
-        previous = spark.read.parquet(snapshots.version_path(winners_root, before)).select(*EVENT_COLUMNS)
-        winners = winning_events(previous.unionByName(candidates)).select(*EVENT_COLUMNS)
-        changed = winners.subtract(previous)
-    base_version = snapshots.latest_version(spark, history_root, below=batch_id)
-    base = opening if base_version is None else spark.read.schema(HISTORY_SCHEMA).parquet(
-        snapshots.version_path(history_root, base_version))
-    merged = rebuild_paths(apply_versions(base.select(*HISTORY_COLUMNS), changed)).select(*HISTORY_COLUMNS)
-    if not snapshots.is_published(spark, history_root, batch_id):
+    changed = materialise(winning_events(events).select(*EVENT_COLUMNS))
+    known = read_upserted(spark, winners, WINNER_KEYS, below=batch_id)
+    if known is not None:
+        rivals = materialise(known.select(*EVENT_COLUMNS).join(broadcast_within(changed.select(*WINNER_KEYS)), WINNER_KEYS, "left_semi"))
+        both = rivals.select(*EVENT_COLUMNS).unionByName(changed)
+        changed = materialise(winning_events(both).select(*EVENT_COLUMNS).subtract(rivals.select(*EVENT_COLUMNS)))
+    if not merged_before:
+        base_version = snapshots.latest_version(spark, history_root, below=batch_id)
+        base = opening if base_version is None else spark.read.schema(HISTORY_SCHEMA).parquet(
+            snapshots.version_path(history_root, base_version))
+        merged = rebuild_paths(apply_versions(base.select(*HISTORY_COLUMNS), changed)).select(*HISTORY_COLUMNS)
         snapshots.publish(merged, history_root, version=batch_id)
-    if not snapshots.is_published(spark, winners_root, batch_id):
-        snapshots.publish(winners, winners_root, version=batch_id)
+    upsert(changed, batch_id, winners, WINNER_KEYS)
 
 
 def stream_merge_history(records: DataFrame, opening: DataFrame, store: str, checkpoint: str,

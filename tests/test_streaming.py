@@ -13,7 +13,7 @@ from hierloom.operators.events import daily_change_volume, latest_event_order
 from hierloom.operators.ordering import first_per_group
 from hierloom.operators import history as hs
 from hierloom.operators import records as rc
-from hierloom.schema import RECORD_SCHEMA
+from hierloom.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from hierloom.sources import tables as tb
 from hierloom.streaming import ingest, merge, source, state
 from tests.compare import normalise
@@ -106,6 +106,11 @@ def test_stream_merge_matches_batch_merge_in_any_batch_order(spark, small):
                                    f"{store}/cp").awaitTermination()
     got = normalise(map(tuple, merge.current_history(spark, store).collect()))
     assert got == expected
+    winners = f"{store}/winners"
+    held = state.read_upserted(spark, winners, merge.WINNER_KEYS).select(*EVENT_COLUMNS)
+    assert normalise(map(tuple, held.collect())) == \
+        normalise(map(tuple, hs.winning_events(rc.decode_events(records)).select(*EVENT_COLUMNS).collect()))
+    assert spark.read.parquet(f"{winners}/changes/v=1").count() < held.count()
 
 
 def test_batches_store_only_what_they_change(spark, tmp_path):
