@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by a forest of random-projection trees with spill overlap.
 
-Every tree splits the vectors again and again at the median of a random projection.
-Vectors near a split go to both sides, so close vectors seldom part, and several trees
-make up for those that do.  Vectors that share a leaf are compared exactly.
+Every tree splits the vectors again and again along random projections.  Vectors nearer
+to a split than a link is wide go to both sides, so linked vectors seldom part, and
+several trees make up for those that do.  Vectors that share a leaf are compared exactly.
 """
 
 from __future__ import annotations
@@ -31,23 +31,28 @@ class ProjectionTree:
     spill: float
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator) -> ProjectionTree:
-        """Split at sample medians down to ``depth`` levels, but no node that a split would mostly copy to both sides."""
-        directions = rng.normal(size=(sample.shape[1], max(1, depth)))
+    def grow(cls, sample: np.ndarray, leaf: float, spill: float, rng: np.random.Generator) -> ProjectionTree:
+        """Split nodes of more than ``leaf`` sampled vectors where that saves most comparisons; dense nodes stay whole."""
+        levels = 2 * max(0, int(np.ceil(np.log2(max(1, len(sample)) / leaf))))
+        directions = rng.normal(size=(sample.shape[1], max(1, levels)))
         directions /= np.linalg.norm(directions, axis=0)
         tree = cls(directions, [], 0, spill)
-        tree._split(sample @ directions, 0, depth)
+        tree._split(sample @ directions, 0, levels, leaf)
         return tree
 
-    def _split(self, points: np.ndarray, level: int, depth: int) -> int:
-        if level < depth and len(points) >= 8:
+    def _split(self, points: np.ndarray, level: int, levels: int, leaf: float) -> int:
+        if level < levels and len(points) > leaf:
             along = points[:, level]
-            threshold = float(np.median(along))
-            low, high = along <= threshold + self.spill, along >= threshold - self.spill
-            if low.sum() + high.sum() <= 1.6 * len(points):
+            places, ordered = np.quantile(along, np.linspace(0.1, 0.9, 17)), np.sort(along)
+            below = np.searchsorted(ordered, places + self.spill, "right")
+            above = len(points) - np.searchsorted(ordered, places - self.spill, "left")
+            work = (below / len(points)) ** 2 + (above / len(points)) ** 2
+            if work.min() <= 0.9:
+                threshold = float(places[work.argmin()])
+                low, high = along <= threshold + self.spill, along >= threshold - self.spill
                 at = len(self.nodes)
                 self.nodes.append((0, 0, threshold, level))
-                sides = self._split(points[low], level + 1, depth), self._split(points[high], level + 1, depth)
+                sides = self._split(points[low], level + 1, levels, leaf), self._split(points[high], level + 1, levels, leaf)
                 self.nodes[at] = (*sides, threshold, level)
                 return at
         self.leaves += 1
@@ -112,11 +117,10 @@ def group_near_vectors(
     draw = F.shiftrightunsigned(F.xxhash64("digest"), 11) / float(1 << 53)
     fitted = distinct.where(draw < min(1.0, sample / max(1, total))).select("embedding", "dimension").toPandas()
     rng = np.random.default_rng(seed)
-    depth = max(0, int(np.ceil(np.log2(max(1, total) / leaf_size))))
+    leaf = max(8.0, leaf_size * min(1.0, sample / max(1, total)))
+    # The spill is the typical width of a link at the least cosine, seen along a random direction.
     forests = {
-        int(size): [
-            ProjectionTree.grow(_unit(group["embedding"]), depth, 0.15 * np.sqrt((1 - least_cosine) * 2 / size), rng) for _ in range(trees)
-        ]
+        int(size): [ProjectionTree.grow(_unit(group["embedding"]), leaf, np.sqrt((1 - least_cosine) * 2 / size), rng) for _ in range(trees)]
         for size, group in fitted.groupby("dimension")
     }
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hierloom.llm import decontamination, jobs, license_scan, line_dedup, secret_scan, source_mixing
+from hierloom.llm import decontamination, embedding_dedup, jobs, license_scan, line_dedup, secret_scan, source_mixing
 from hierloom.llm.license_texts import LICENSE_TEXTS
 
 
@@ -81,3 +81,16 @@ def test_targets_fill_up(spark):
     targets = {row["source"]: row["target"] for row in source_mixing.source_targets(sizes).collect()}
     # Shares of 1680 words by weights 5, 2, 1 and 5: all but the last source reach twice their size.
     assert targets == {"a": 20.0, "b": 200.0, "c": 20.0, None: 1440.0}
+
+
+def test_links_of_a_dense_group_survive_splits(spark):
+    # Vectors made up for this test: a third of them around one centre, with cosines of about 0.98 to 0.995.
+    rng = np.random.default_rng(5)
+    unit = rng.normal(size=(3000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit[:1000] = unit[2999] + rng.uniform(0.07, 0.14, size=(1000, 1)) * unit[:1000]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum() - len(unit)
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.group_near_vectors(table, leaf_size=50)
+    assert 0.98 * expected <= found.select(F.sum("n_links")).first()[0] <= expected
