@@ -3,11 +3,12 @@
 Numbers, names and units become typed placeholders, so that a benchmark question
 with new numbers or names still has the windows of its template.  Windows of
 documents and benchmark items are joined by hash; the values that fill the slots
-must then agree from window to window.
+must then agree from window to window within one occurrence of the item.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ PUNCTUATION = ".,;:!?()[]{}\"'`«»“”‘’„¿¡*_#|&~<>=/\\-–—+^@…"
 SENTENCE_ENDS = (".", "!", "?", ":")
 MULTIPLIER = 0x9E3779B97F4A7C15
 BITMAP_BITS = 24
-WINDOW = "struct<position: long, hash: long, slots: array<string>>"
+WINDOW = "struct<position: long, named: boolean, hash: long, slots: array<string>>"
 NAME, NUMBER, UNIT = (xxhash.xxh64_intdigest(kind) & ~15 for kind in ("<name>", "<number>", "<unit>"))
 EMPTY, SLOT, CAPITALISED, ENDS = 8, 4, 2, 1
 
@@ -54,36 +55,86 @@ class _Tokens(dict):
 
 def template_windows(
     text: str | None, width: int, least_words: int, tokens: _Tokens, wanted: np.ndarray | None = None
-) -> Iterator[tuple[int, int, list[str]]]:
-    """(position, hash, slot values) of the windows of ``width`` words that hold ``least_words`` plain words.
+) -> Iterator[tuple[int, bool, int, list[str]]]:
+    """(position, named, hash, slot values) of the windows of ``width`` words that hold ``least_words`` plain words.
 
-    A capitalised word is a name unless a sentence may begin there.  ``wanted`` is a
-    bitmap of hashes: windows that it lacks are left out.
+    A capitalised word is a name unless a sentence may begin there.  ``wanted`` is a bitmap of hashes: windows that it lacks are left out.
     """
     words = (text or "").split()
-    codes = np.fromiter(map(tokens.__getitem__, words), dtype=np.uint64, count=len(words))
-    filled = np.flatnonzero((codes & np.uint64(EMPTY)) == 0)
-    codes = codes[filled]
-    if len(codes) < width:
+    marked = np.fromiter(map(tokens.__getitem__, words), dtype=np.uint64, count=len(words))
+    filled = np.flatnonzero((marked & np.uint64(EMPTY)) == 0)
+    marked = marked[filled]
+    if len(marked) < width:
         return
-    opens = np.concatenate([[True], (codes[:-1] & np.uint64(ENDS)) > 0])
-    name = ((codes & np.uint64(CAPITALISED)) > 0) & ~opens
-    slot = name | ((codes & np.uint64(SLOT)) > 0)
-    codes = np.where(name, np.uint64(NAME), codes & ~np.uint64(15))
-    count = len(codes) - width + 1
-    hashes, slots = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.int64)
-    for i in range(width):
-        hashes = (hashes ^ codes[i : i + count]) * np.uint64(MULTIPLIER)
-        hashes ^= hashes >> np.uint64(29)
-        slots += slot[i : i + count]
-    kept = width - slots >= least_words
-    if wanted is not None:
-        bits = hashes >> np.uint64(64 - BITMAP_BITS)
-        kept &= (wanted[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
-    signed = hashes.view(np.int64)
-    for at in np.flatnonzero(kept).tolist():
-        inside = at + np.flatnonzero(slot[at : at + width])
-        yield at, int(signed[at]), [words[filled[i]].strip(PUNCTUATION).lower() for i in inside]
+    opens = np.concatenate([[True], (marked[:-1] & np.uint64(ENDS)) > 0])
+    capitalised = (marked & np.uint64(CAPITALISED)) > 0
+    count = len(marked) - width + 1
+    opened = np.convolve(capitalised & opens, np.ones(width, dtype=np.int64), "valid") > 0
+    for named, name in ((False, capitalised & ~opens),):
+        slot = name | ((marked & np.uint64(SLOT)) > 0)
+        codes = np.where(name, np.uint64(NAME), marked & ~np.uint64(15))
+        hashes, slots = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.int64)
+        for i in range(width):
+            hashes = (hashes ^ codes[i : i + count]) * np.uint64(MULTIPLIER)
+            hashes ^= hashes >> np.uint64(29)
+            slots += slot[i : i + count]
+        kept = width - slots >= least_words
+        if named:
+            kept &= opened
+        if wanted is not None:
+            bits = hashes >> np.uint64(64 - BITMAP_BITS)
+            kept &= (wanted[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
+        signed = hashes.view(np.int64)
+        for at in np.flatnonzero(kept).tolist():
+            inside = at + np.flatnonzero(slot[at : at + width])
+            yield at, named, int(signed[at]), [words[filled[i]].strip(PUNCTUATION).lower() for i in inside]
+
+
+def best_occurrence(found: list, item: list, width: int, least_share: float) -> tuple[float, float] | None:
+    """(share, agreement) of the first occurrence of an item that reaches ``least_share`` in both, or None.
+
+    ``found`` and ``item`` are windows as ``template_windows`` gives them.  The whole
+    document is tried first, then every stretch of the item's length, with room for
+    insertions.  Where a window repeats, its occurrences are paired in order.
+    """
+    found, item = sorted(found), sorted(item)
+    plain = {position: code for position, named, code, _ in item if not named}
+    places = defaultdict(list)
+    for position, _, code, slots in item:
+        places[code].append((plain[position], slots))
+    total = len(set(plain.values()))
+    span = int(np.ceil((item[-1][0] - item[0][0] + width) / least_share))
+
+    def judge(windows: list, once: bool) -> tuple[float, float] | None:
+        seen, met, values, last = defaultdict(int), set(), defaultdict(lambda: defaultdict(int)), None
+        for position, _, code, slots in windows:
+            at, own = seen[code], places[code]
+            seen[code] += 1
+            # In a stretch, further repeats belong to the next occurrence; a window met in its plain form needs no other.
+            if position == last or once and at >= len(own):
+                continue
+            last = position
+            key, item_slots = own[at % len(own)]
+            met.add(key)
+            for a, b in zip(item_slots, slots):
+                values[a][b] += 1
+        share = len(met) / total
+        if share < least_share:
+            return None
+        slots_met = sum(sum(x.values()) for x in values.values())
+        agreement = sum(max(x.values()) for x in values.values()) / slots_met if slots_met else 1.0
+        return (share, agreement) if agreement >= least_share else None
+
+    whole = judge(found, False)
+    if whole:
+        return whole
+    positions = np.array([x[0] for x in found])
+    ends = np.searchsorted(positions, positions + span)
+    for start in np.flatnonzero(ends - np.arange(len(found)) >= least_share * total).tolist():
+        stretch = judge(found[start : ends[start]], True)
+        if stretch:
+            return stretch
+    return None
 
 
 def find_benchmark_passages(
@@ -95,10 +146,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """(doc_id, item_id, share, agreement) for every document that holds a benchmark item.
 
-    ``share`` is the part of the item's distinct template windows that the document
-    has, anywhere in its text; ``agreement`` the part of the slot values that map to
-    one value each throughout (1 if there are no slots).  Both must reach
-    ``least_share``.  Windows are ``width`` words long and need ``least_words`` words
+    ``share`` is the part of the item's distinct template windows that an occurrence
+    has; ``agreement`` the part of its slot values that map to one value each throughout
+    (1 if there are no slots).  Both must reach ``least_share`` in the whole document or
+    in one stretch of the item's length, whatever else the document holds.  Windows are ``width`` words long and need ``least_words`` words
     that are no placeholder, so that lists of numbers or names match nothing.  Items
     with fewer than ``width`` words or no such window, NULL texts and rows without an
     id match nothing.  Repeated rows of either table count once.
@@ -108,7 +159,8 @@ def find_benchmark_passages(
         tokens = _Tokens()
         return texts.map(
             lambda text: [
-                {"position": p, "hash": h, "slots": s} for p, h, s in template_windows(text, width, least_words, tokens, wanted)
+                {"position": p, "named": n, "hash": h, "slots": s}
+                for p, n, h, s in template_windows(text, width, least_words, tokens, wanted)
             ]
         )
 
@@ -116,14 +168,17 @@ def find_benchmark_passages(
     def item_windows(texts: pd.Series) -> pd.Series:
         return windows_of(texts)
 
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", F.explode(item_windows("text")).alias("window"))
-    items = store(
-        items.groupBy("item_id", F.col("window.hash").alias("hash")).agg(F.min("window.slots").alias("item_slots")), "item-windows"
+    items = benchmark.where(F.col("item_id").isNotNull()).select(
+        "item_id", F.xxhash64("text").alias("version"), item_windows("text").alias("item_windows")
     )
-    sizes = items.groupBy(F.col("item_id").alias("sized_item")).agg(F.count("*").alias("windows"))
+    items = store(items.where(F.size("item_windows") > 0).dropDuplicates(["item_id", "version"]), "item-windows")
+    single = items.select("item_id", "version", F.explode("item_windows").alias("window"))
+    single = single.groupBy("item_id", "version", F.col("window.hash").alias("hash")).agg(F.count("*").alias("places"))
+    plain = F.array_distinct(F.transform(F.filter("item_windows", lambda x: ~x["named"]), lambda x: x["hash"]))
+    sizes = items.select("item_id", "version", F.size(plain).alias("windows"))
     # One bit per hash prefix, 2 MB however large the benchmark is: it spares the join most windows of the corpus.
     prefix = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    marks = items.groupBy(F.shiftright(prefix, 6).alias("word")).agg(
+    marks = single.groupBy(F.shiftright(prefix, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - BITMAP_BITS}) & 63))")).alias("bits")
     )
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
@@ -135,23 +190,29 @@ def find_benchmark_passages(
     def doc_windows(texts: pd.Series) -> pd.Series:
         return windows_of(texts, shared.value)
 
-    found = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(doc_windows("text")).alias("window"))
-    found = found.select("doc_id", F.col("window.hash").alias("hash"), F.col("window.slots").alias("doc_slots")).distinct()
-    met = store(found.join(items, "hash"), "benchmark-windows")
-    shares = met.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("met"))
-    slots = met.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "doc_slots")).alias("slot"))
-    slots = slots.groupBy("doc_id", "item_id", "slot").count()
-    slots = slots.groupBy("doc_id", "item_id", "slot.item_slots").agg(F.max("count").alias("agreed"), F.sum("count").alias("all"))
-    agreement = slots.groupBy("doc_id", "item_id").agg((F.sum("agreed") / F.sum("all")).alias("agreement"))
-    return (
-        shares.join(sizes, F.col("item_id") == F.col("sized_item"))
-        .withColumn("share", F.col("met") / F.col("windows"))
-        .where(F.col("share") >= least_share)
-        .join(agreement, ["doc_id", "item_id"], "left")
-        .withColumn("agreement", F.coalesce("agreement", F.lit(1.0)))
-        .where(F.col("agreement") >= least_share)
-        .select("doc_id", "item_id", "share", "agreement")
-    )
+    # Texts that share a doc_id are one document; their positions lie far apart.
+    start = F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), 32)
+    found = docs.where(F.col("doc_id").isNotNull()).select("doc_id", start.alias("start"), F.explode(doc_windows("text")).alias("window"))
+    window = F.col("window").withField("position", F.col("start") + F.col("window.position"))
+    found = found.groupBy("doc_id", F.col("window.hash").alias("hash")).agg(F.collect_set(window).alias("windows"))
+    met = store(found.join(single, "hash"), "benchmark-windows")
+    pair = ["doc_id", "item_id", "version"]
+    # No occurrence can have more of the item than all windows together.
+    likely = met.groupBy(*pair).agg(F.sum("places").alias("reach")).join(sizes.withColumnRenamed("windows", "all"), ["item_id", "version"])
+    likely = likely.where(F.col("reach") >= least_share * F.col("all")).select(*pair)
+
+    @F.pandas_udf("share double, agreement double")
+    def judged(found: pd.Series, item: pd.Series) -> pd.DataFrame:
+        def windows(rows: list) -> list:
+            return [(x["position"], x["named"], x["hash"], list(x["slots"])) for x in rows]
+
+        best = [best_occurrence(windows(a), windows(b), width, least_share) or (None, None) for a, b in zip(found, item)]
+        return pd.DataFrame(best, columns=["share", "agreement"], dtype="float64")
+
+    candidates = met.join(likely, pair).groupBy(*pair).agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    results = candidates.join(items, ["item_id", "version"]).select("doc_id", "item_id", judged("windows", "item_windows").alias("best"))
+    results = results.where(F.col("best.share").isNotNull()).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return results.select("doc_id", "item_id", "best.share", "best.agreement")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:

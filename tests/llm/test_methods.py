@@ -34,6 +34,17 @@ def test_reparameterised_question_is_found(spark):
     assert [row["doc_id"] for row in decontamination.find_benchmark_passages(docs, benchmark).collect()] == [1]
 
 
+def test_exact_copy_beside_other_versions_is_found(spark):
+    # Questions made up for this test.
+    question = "If Martha buys {} kg of apples for {} dollars, how much does Martha pay for each kg of apples at the market?"
+    twice = "On Monday the shop sold 5 red pens to the school. On Friday the shop sold 9 red pens to the school."
+    benchmark = spark.createDataFrame([(1, question.format(3, 12)), (2, twice)], "item_id long, text string")
+    versions = [question.replace("Martha", name).format(a, b) for name, a, b in (("Robert", 7, 21), ("Martha", 3, 12), ("Alice", 5, 40))]
+    docs = spark.createDataFrame([(1, " ".join(versions)), (2, "Some words before. " + twice)], "doc_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 2)}
+
+
 def test_ledger_scans_only_new_pairs(spark):
     # Credentials made up for this test.
     docs = spark.createDataFrame([(1, 'token = "made-up-1"'), (2, 'token = "made-up-1"'), (3, "Password: abc")], "doc_id long, text string")
