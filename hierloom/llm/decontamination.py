@@ -58,7 +58,9 @@ def template_windows(
 ) -> Iterator[tuple[int, bool, int, list[str]]]:
     """(position, named, hash, slot values) of the windows of ``width`` words that hold ``least_words`` plain words.
 
-    A capitalised word is a name unless a sentence may begin there.  ``wanted`` is a bitmap of hashes: windows that it lacks are left out.
+    A capitalised word inside a sentence is a name.  Where a sentence may begin it can be
+    either, so windows with such a word come in both forms; ``named`` marks the one that
+    takes it for a name.  ``wanted`` is a bitmap of hashes: windows that it lacks are left out.
     """
     words = (text or "").split()
     marked = np.fromiter(map(tokens.__getitem__, words), dtype=np.uint64, count=len(words))
@@ -70,7 +72,7 @@ def template_windows(
     capitalised = (marked & np.uint64(CAPITALISED)) > 0
     count = len(marked) - width + 1
     opened = np.convolve(capitalised & opens, np.ones(width, dtype=np.int64), "valid") > 0
-    for named, name in ((False, capitalised & ~opens),):
+    for named, name in ((False, capitalised & ~opens), (True, capitalised)):
         slot = name | ((marked & np.uint64(SLOT)) > 0)
         codes = np.where(name, np.uint64(NAME), marked & ~np.uint64(15))
         hashes, slots = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.int64)

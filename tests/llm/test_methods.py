@@ -45,6 +45,15 @@ def test_exact_copy_beside_other_versions_is_found(spark):
     assert found == {(1, 1), (2, 2)}
 
 
+def test_names_that_open_sentences_are_names(spark):
+    # Questions made up for this test.
+    question = "Tom has 12 pens. Tom gives 4 pens to a friend. How many pens does Tom have left?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    other = question.replace("Tom", "Ann").replace("12", "15")
+    docs = spark.createDataFrame([(1, other), (2, "Some words before. " + question)], "doc_id long, text string")
+    assert {row["doc_id"] for row in decontamination.find_benchmark_passages(docs, benchmark).collect()} == {1, 2}
+
+
 def test_ledger_scans_only_new_pairs(spark):
     # Credentials made up for this test.
     docs = spark.createDataFrame([(1, 'token = "made-up-1"'), (2, 'token = "made-up-1"'), (3, "Password: abc")], "doc_id long, text string")
