@@ -48,9 +48,13 @@ def normalised_lines(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, license) of every known licence text and notice; a few rows per licence."""
+    """(digest, license) of every known licence text, with and without a title, and notice; a few rows per licence."""
     notices = [(name, f"Licensed under {alias}") for name, aliases in LICENSE_NAMES.items() for alias in aliases]
-    texts = spark.createDataFrame([*LICENSE_TEXTS.items(), *notices], "license string, text string")
+    titled = [
+        (name, f"{start}{alias}\n{text}") for name, text in LICENSE_TEXTS.items() for alias in LICENSE_NAMES[name] for start in ("", "The ")
+    ]
+    known = [*LICENSE_TEXTS.items(), *titled, *notices]
+    texts = spark.createDataFrame(known, "license string, text string")
     return texts.select(_digest(F.array_join(normalised_lines(F.col("text")), " ")).alias("digest"), "license").distinct()
 
 

@@ -1,4 +1,4 @@
-"""Known licences: full texts, and the names by which notices refer to them."""
+"""Known licences: full texts, and the names by which titles and notices refer to them."""
 
 _DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -51,6 +51,7 @@ products derived from this software without specific prior written permission.
 }
 
 LICENSE_NAMES = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "0BSD"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0", "Apache 2.0 License", "Apache License 2.0", "Apache-2.0"),
     "BSD-2-Clause": ("BSD 2-Clause License", "BSD-2-Clause", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "BSD-3-Clause", "New BSD License"),
@@ -62,6 +63,6 @@ LICENSE_NAMES = {
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPL v3", "GPLv3", "GPL-3.0"),
     "ISC": ("ISC License", "ISC"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL v3", "LGPLv3", "LGPL-3.0"),
-    "MIT": ("MIT License", "MIT"),
+    "MIT": ("MIT License", "MIT License (MIT)", "MIT"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL 2.0", "MPL-2.0"),
 }

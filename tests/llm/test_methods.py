@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hierloom.llm import decontamination, embedding_dedup, jobs, license_scan, line_dedup, secret_scan, source_mixing
-from hierloom.llm.license_texts import LICENSE_TEXTS
+from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS
 
 
 def test_language_accuracy(spark, data_dir):
@@ -77,6 +77,14 @@ def test_licenses(spark):
     assert found == {(1, "MIT", True), (2, "GPL-3.0", False)}
 
 
+def test_titled_license_files(spark):
+    files = [(name, f"{LICENSE_NAMES[name][0]}\n\nCopyright (c) 2020 Someone\n\n{text}") for name, text in LICENSE_TEXTS.items()]
+    files.append(("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{LICENSE_TEXTS['MIT']}"))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    found = {(row["doc_id"], row["license"]) for row in license_scan.find_licenses(docs).where("whole_text").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(files)}
+
+
 def test_runs_carry_over_to_later_tables(spark):
     first = spark.createDataFrame([(i, f"line number {i % 5}\nshared by all") for i in range(20)], "doc_id long, text string")
     runs = line_dedup.LineRuns(spark, fanout=2)
