@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS
+from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, TITLED_TEXTS
 
 # Spellings that a licence text may use for the same word or phrase, applied in this order to normalised lines.
 SPELLINGS = {
@@ -20,9 +20,12 @@ SPELLINGS = {
     "non infringement": "noninfringement",
     "copyright holder": "copyright owner",
     "copyright holders": "copyright owners",
+    "https": "http",
     "version ": "v",
 }
-COPYRIGHT_LINE = r"(?i)^\W*(copyright\s*(\(c\)|©|:|\d{4})|\(c\)|©|all rights reserved)"
+# Where the terms end; instructions for applying the licence may follow or be left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+COPYRIGHT_LINE = r"(?i)^\W*(copyright\s*(\(c\)|©|:|\d{4}|\[yyyy\])|\(c\)|©|all rights reserved)"
 # What a notice says before the licence's name.
 GRANT = r"^(this (work|software|file|program|project|document|code) is )?(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?"
 
@@ -53,7 +56,8 @@ def known_digests(spark: SparkSession) -> DataFrame:
     titled = [
         (name, f"{start}{alias}\n{text}") for name, text in LICENSE_TEXTS.items() for alias in LICENSE_NAMES[name] for start in ("", "The ")
     ]
-    known = [*LICENSE_TEXTS.items(), *titled, *notices]
+    terms = [(name, text.partition(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in TITLED_TEXTS.items() if END_OF_TERMS in text]
+    known = [*LICENSE_TEXTS.items(), *titled, *TITLED_TEXTS.items(), *terms, *notices]
     texts = spark.createDataFrame(known, "license string, text string")
     return texts.select(_digest(F.array_join(normalised_lines(F.col("text")), " ")).alias("digest"), "license").distinct()
 

@@ -1,5 +1,7 @@
 """Known licences: full texts, and the names by which titles and notices refer to them."""
 
+from pathlib import Path
+
 _DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
@@ -50,6 +52,9 @@ products derived from this software without specific prior written permission.
 """ + _BSD_END,
 }
 
+# Texts that bear their own title, one file per licence.
+TITLED_TEXTS = {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
 LICENSE_NAMES = {
     "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "0BSD"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0", "Apache 2.0 License", "Apache License 2.0", "Apache-2.0"),

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hierloom.llm import decontamination, embedding_dedup, jobs, license_scan, line_dedup, secret_scan, source_mixing
-from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS
+from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, TITLED_TEXTS
 
 
 def test_language_accuracy(spark, data_dir):
@@ -85,6 +85,14 @@ def test_titled_license_files(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(files)}
 
 
+def test_long_license_texts(spark):
+    files = [(name, text.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 Someone")) for name, text in TITLED_TEXTS.items()]
+    assert {name for name, _ in files} == {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    found = {(row["doc_id"], row["license"]) for row in license_scan.find_licenses(docs).where("whole_text").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(files)}
+
+
 def test_runs_carry_over_to_later_tables(spark):
     first = spark.createDataFrame([(i, f"line number {i % 5}\nshared by all") for i in range(20)], "doc_id long, text string")
     runs = line_dedup.LineRuns(spark, fanout=2)
