@@ -22,7 +22,15 @@ from hierloom.llm.storage import packed, unpacked
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.S)
 ATTRIBUTES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = frozenset("script style noscript template iframe object svg canvas select button textarea head".split())
+# Elements that hold no markup: all up to their end tag is raw text.
+RAW = frozenset("script style iframe textarea title".split())
+HIDDEN = frozenset("noscript template object svg canvas select button head".split())
+HEAD_CONTENT = frozenset("html head base link meta noscript template".split())
+# Start tags that end an open svg.
+ENDS_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li menu meta ol p pre ruby s small span strong "
+    "strike sub sup table tt u ul var".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
@@ -65,11 +73,14 @@ class Page:
 
     def _parse(self, html: str) -> None:
         stack, node, links, fresh, at = [("#page", 0)], 0, 0, True, 0
+        hidden: list[str] = []  # the open hidden element and those open in it
         size = len(html)
         while at < size:
             found = MARKUP.search(html, at)
             start = found.start() if found else size
-            if start > at:
+            if hidden == ["head"] and html[at:start].strip():
+                hidden = []
+            if start > at and not hidden:
                 if fresh:
                     self.texts.append((node, []))
                     fresh = False
@@ -80,11 +91,16 @@ class Page:
             tag = (found[2] or "").lower()
             if not tag:
                 continue
-            if tag in HIDDEN and not found[1]:
-                # Nothing in it is text; raw text such as scripts may hold what looks like markup.
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+            if tag in RAW and not found[1] and not ("svg" in hidden and found[3].endswith("/")):
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else size
                 continue
+            if hidden and self._stays_hidden(hidden, stack, tag, bool(found[1]), found[3].endswith("/")):
+                continue
+            if tag in HIDDEN and not found[1]:
+                if tag != "svg" or not found[3].endswith("/"):
+                    hidden = [tag]
+                continue
             if tag in INLINE:
                 if tag == "a":
                     links = 0 if found[1] else 1
@@ -105,6 +121,28 @@ class Page:
                 stack.append((tag, len(self.tags) - 1))
             node = stack[-1][1]
 
+    @staticmethod
+    def _stays_hidden(hidden: list[str], stack: list[tuple[str, int]], tag: str, ends: bool, empty: bool) -> bool:
+        """Apply a tag to the open hidden elements; False if it lies outside them, which closes them all."""
+        if ends:
+            if tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+                return True
+            if any(name == tag for name, _ in stack[1:]):
+                hidden.clear()  # the end of an element around them
+            return bool(hidden)
+        if "svg" in hidden:
+            if tag in ENDS_SVG and not {"foreignobject", "desc"} & set(hidden):
+                del hidden[hidden.index("svg") :]
+            elif empty:
+                return True
+        if hidden and hidden[0] == "head" and (tag == "body" or len(hidden) == 1 and tag not in HEAD_CONTENT):
+            hidden.clear()
+        if hidden and tag not in VOID and tag not in ("html", "head"):
+            hidden.append(tag)
+        return bool(hidden)
+
     @staticmethod
     def _close_implied(stack: list[tuple[str, int]], tag: str) -> None:
         ends, bounds = CLOSES.get(tag, ((), ()))

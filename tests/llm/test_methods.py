@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hierloom.llm import decontamination, embedding_dedup, jobs, license_scan, line_dedup, secret_scan, source_mixing
+from hierloom.llm import decontamination, embedding_dedup, html_extraction, jobs, license_scan, line_dedup, secret_scan, source_mixing
 from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, TITLED_TEXTS
 
 
@@ -54,6 +54,18 @@ def test_names_that_open_sentences_are_names(spark):
     assert {row["doc_id"] for row in decontamination.find_benchmark_passages(docs, benchmark).collect()} == {1, 2}
 
 
+def test_hidden_elements_without_end_tags():
+    def text(html):
+        page = html_extraction.Page(html)
+        return page.text(np.ones(len(page.tags), dtype=bool))
+
+    assert text("<html><head><title>No</title><meta charset=utf-8><body><p>One</p><p>Two</p></body></html>") == "One Two"
+    assert text("<head><title>No</title><script>'<p>'</script><p>One</p>") == "One"
+    assert text('<p>One</p><svg viewBox="0 0 1 1"/><p>Two</p><svg><path d="M0"/><text>No</text></svg><p>Three</p>') == "One Two Three"
+    assert text("<div><p>One</p><button>No</div><p>Two</p>") == "One Two"
+    assert text("<head><noscript><img src=x></noscript><title>No</title></head><p>One<noscript><p>No</p></noscript></p>") == "One"
+
+
 def test_ledger_scans_only_new_pairs(spark):
     # Credentials made up for this test.
     docs = spark.createDataFrame([(1, 'token = "made-up-1"'), (2, 'token = "made-up-1"'), (3, "Password: abc")], "doc_id long, text string")
