@@ -98,17 +98,19 @@ def train(texts: list[str], labels: list[str], epochs: int = 40, rate: float = 0
 def fit_languages(labelled: DataFrame, per_language: int = 600) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (text, lang); None if no row has both.
 
-    Trained on about ``per_language`` texts of each language, chosen by a hash, one
-    window from a random place of each.  This is the only bounded step.
+    Trained on about ``per_language`` distinct texts of each language, chosen by a hash,
+    one window from a random place of each.  This is the only bounded step.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    distinct = rows.select("lang", F.xxhash64("text").alias("digest")).distinct()
+    counts = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not counts:
         return None
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - WINDOW)) + 1
-    sample = rows.where(draw < shares[F.col("lang")]).select(F.substring("text", place, F.lit(WINDOW)).alias("text"), "lang")
+    drawn = rows.where(draw < shares[F.col("lang")])
+    sample = drawn.select(F.substring("text", place, F.lit(WINDOW)).alias("text"), "lang", F.xxhash64("text").alias("digest")).distinct()
     found = sorted((row["lang"], row["text"]) for row in sample.collect())
     return train([text for _, text in found], [lang for lang, _ in found]) if found else None
 

@@ -101,18 +101,21 @@ def score_quality(docs: DataFrame, sample: int = 4000, threshold: float = 0.5) -
     """``docs`` with quality (0 to 1) and accepted (quality of at least ``threshold``).
 
     Objections are counted over all documents.  The scorer is fitted on about
-    ``sample`` documents, half of them likely good and half likely junk, chosen by a
-    hash of the text; this is the only bounded step.  A text without words (NULL,
+    ``sample`` distinct texts, half of them likely good and half likely junk, chosen by a
+    hash; this is the only bounded step.  A text without words (NULL,
     empty or blank) has quality 0.
     """
     rows = packed(docs)
     worded = rows.where(F.col("row.text").rlike(r"[^ \t-\r]"))
-    counted = worded.groupBy(_objections("row.text").alias("pattern")).count().collect()  # at most 2 ** labellers rows
+    patterned = worded.select(_objections("row.text").alias("pattern"), F.xxhash64("row.text").alias("digest"))
+    copies = patterned.groupBy("pattern", "digest").count()
+    counted = copies.groupBy("pattern").agg(F.sum("count").alias("count"), F.count("*").alias("texts")).collect()  # at most 2 ** labellers rows
     weights = np.zeros(SLOTS + 1)
     if counted:
         patterns, counts = np.array([row["pattern"] for row in counted]), np.array([row["count"] for row in counted])
         good = pattern_posteriors(patterns, counts)
-        sides = {side: counts[(good >= 0.5) == side].sum() for side in (False, True)}
+        texts = np.array([row["texts"] for row in counted])
+        sides = {side: texts[(good >= 0.5) == side].sum() for side in (False, True)}
         share = {tuple(p): min(1.0, sample / 2 / sides[g >= 0.5]) for p, g in zip(patterns.tolist(), good)}
         label = {tuple(p): float(g) for p, g in zip(patterns.tolist(), good)}
 
@@ -125,11 +128,13 @@ def score_quality(docs: DataFrame, sample: int = 4000, threshold: float = 0.5) -
         drawn = (
             worded.where(draw < max(share.values()))
             .select("row.text", draw.alias("draw"))
+            .dropDuplicates(["draw"])
             .withColumn("known", known("text"))
             .where(F.col("draw") < F.col("known.share"))
-            .select(_features("text").alias("features"), "known.label")
+            .select("draw", _features("text").alias("features"), "known.label")
             .collect()
         )
+        drawn.sort(key=lambda row: row["draw"])
         if drawn:
             x = np.frombuffer(b"".join(row["features"] for row in drawn), dtype=np.float16).reshape(-1, SLOTS)
             y = np.array([row["label"] for row in drawn])

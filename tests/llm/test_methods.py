@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hierloom.llm import decontamination, embedding_dedup, html_extraction, jobs, license_scan, line_dedup, secret_scan, source_mixing
+from hierloom.llm import decontamination, embedding_dedup, html_extraction, jobs, language_id, license_scan, line_dedup, quality_classifier, secret_scan, source_mixing
 from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, TITLED_TEXTS
 
 
@@ -20,6 +20,19 @@ def test_quality_against_labels(spark, data_dir):
     assert kept[1] > 0.95 and kept.get(0, 0) < 0.2
 
 
+def test_training_samples_hold_each_text_once(spark, monkeypatch):
+    # Texts made up for this test: one is copied many times.
+    rows = [("the same few words again", "en")] * 3000 + [(f"text number {i} of the others", "en") for i in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    sizes = []
+    monkeypatch.setattr(language_id, "train", lambda texts, langs: sizes.append(len(texts)))
+    language_id.fit_languages(docs, per_language=100)
+    fit = quality_classifier.fit_scorer
+    monkeypatch.setattr(quality_classifier, "fit_scorer", lambda x, y: sizes.append(len(x)) or fit(x, y))
+    quality_classifier.score_quality(docs, sample=200)
+    assert sizes == [51, 51]
+
+
 def test_reparameterised_question_is_found(spark):
     # Questions made up for this test.
     question = "If Martha buys {} kg of apples for {} dollars, how much does Martha pay for each kg of apples at the market?"
