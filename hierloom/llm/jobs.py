@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from hierloom.llm import (
     decontamination,
     embedding_dedup,
+    embedding_whitening,
     html_extraction,
     language_id,
     license_scan,
     line_dedup,
+    passage_dedup,
+    phrase_mining,
     quality_classifier,
     secret_scan,
     simhash_dedup,
@@ -83,3 +86,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a training mix takes."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return source_mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    white = embedding_whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("position", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("position") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrase_mining.collocations(table(spark, data_dir, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in passages of an earlier document, and the hash of what stays."""
+    cleaned = passage_dedup.drop_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
