@@ -11,6 +11,7 @@ finds every occurrence by its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import ahocorasick
 import numpy as np
@@ -24,9 +25,11 @@ from hierloom.llm.storage import packed, unpacked
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CLASSES = byte_classes(WHITE_SPACE)
 # Text that one shard holds, in bytes.
-SHARD_BYTES = 12_000_000
-# Windows in one automaton: few enough that each of their words can be one character.
-AUTOMATON_WINDOWS = 75_000
+SHARD_BYTES = 3_000_000
+# About so many windows go into one automaton, to bound its memory.
+AUTOMATON_WINDOWS = 200_000
+# Turns the marks of removed words into those of kept ones.
+FLIPPED = bytes([1, 0]) + bytes(254)
 # Stands for the doc_id of rows without one.
 LAST = (1 << 63) - 1
 KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
@@ -106,59 +109,83 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
         texts = [(text or "").encode().split() for text in held["text"].to_pylist()]
-        covered = [np.zeros(len(words) + 1, np.int32) for words in texts]
-        places = held["place"].to_numpy()
-        for automaton, code in _automata(held, patterns, candidates, texts, window):
-            for words, place, cover in zip(texts, places, covered):
-                for end, owner in automaton.iter("".join([code.get(word, "\0") for word in words])):
-                    if owner < place:
-                        cover[end + 1 - window] += 1
-                        cover[end + 1] -= 1
-        gone = [np.cumsum(cover[:-1]) > 0 for cover in covered]
-        kept = [b" ".join([w for w, x in zip(words, drop) if not x]).decode() for words, drop in zip(texts, gone)]
+        coded, width = _coded(texts)
+        gone, places = [bytearray(len(words)) for words in texts], held["place"].to_pylist()
+        for automaton, owners in _automata(held, patterns, candidates, coded, width, window):
+            for text, place, drop in zip(coded, places, gone):
+                for end, part in automaton.iter(text):
+                    last = (end + 1) // width - part
+                    for first in range(max(0, last + part - window), last + 1):
+                        if owners.get(text[first * width : (first + window) * width], place) < place:
+                            drop[first : first + window] = b"\1" * window
+        kept = [b" ".join(compress(words, drop.translate(FLIPPED))).decode() for words, drop in zip(texts, gone)]
         return pa.table({
             "row": held["row"], "kept": pa.array(kept, pa.string()), "n_words": pa.array(map(len, texts), pa.int64()),
-            "n_removed": pa.array([int(drop.sum()) for drop in gone], pa.int64())})
+            "n_removed": pa.array([drop.count(1) for drop in gone], pa.int64())})
 
     schema = rows.select("row").schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")
     cleaned = rows.groupBy("shard").cogroup(confirmed.groupBy("shard")).applyInArrow(locate, schema)
     return unpacked(cleaned, docs.columns, text=F.col("kept"), n_words=F.col("n_words"), n_removed=F.col("n_removed"))
 
 
-def _automata(held: pa.Table, patterns: pa.Table, candidates, texts: list[list[bytes]], window: int):
-    """Automata over the windows in ``patterns``, each with the character that stands for each of its words.
+def _coded(texts: list[list[bytes]]) -> tuple[list[str], int]:
+    """Every text with each word as a number of ``width`` characters, and the width.
 
-    The words of a window are read where the shard first holds it in a document that must lose it.
+    Few different characters keep an automaton's nodes small.  The first character of a
+    word occurs nowhere else in it, so words match only as a whole.
     """
+    numbers = dict.fromkeys(chain.from_iterable(texts))
+    width = 1
+    while 128**width < len(numbers):
+        width += 1
+    for number, word in enumerate(numbers):
+        digits = [number >> 7 * i & 127 for i in range(width)]
+        numbers[word] = bytes([digits[0] + 128, *digits[1:]]).decode("latin-1")
+    return ["".join(map(numbers.__getitem__, words)) for words in texts], width
+
+
+def _automata(held: pa.Table, patterns: pa.Table, candidates, coded: list[str], width: int, window: int):
+    """Automata over the recurring passages of a shard, each with the first owner of every window in it.
+
+    A passage is a run of windows in ``patterns``, read where the shard first holds it in
+    a document that must lose it.  The automaton knows it by adjoining parts of half a
+    window, one of which lies whole in every window.  Its value is the part's length.
+    """
+    part = (window + 1) // 2
     keys = _joined(patterns["print"].to_numpy(), patterns["check"].to_numpy())
     order = np.argsort(keys)
-    keys, owners = keys[order], patterns["owner"].to_numpy()[order]
+    keys, owner = keys[order], patterns["owner"].to_numpy()[order]
     places, wanted = held["place"].to_numpy(), np.ones(len(keys), bool)
-    automaton, code = ahocorasick.Automaton(), {}
+    automaton, owners = ahocorasick.Automaton(), {}
     for words, anchors, text, offset in _windows(held, window) if len(keys) else ():
         at, prints, checks = candidates(words, anchors, text)
         seen = _joined(prints, checks)
         found = np.minimum(np.searchsorted(keys, seen), len(keys) - 1)
-        hits = np.flatnonzero((keys[found] == seen) & (owners[found] < places[text[at]]))
+        hits = np.flatnonzero((keys[found] == seen) & (owner[found] < places[text[at]]))
         found, first = np.unique(found[hits], return_index=True)
         new = wanted[found]
         wanted[found] = False
-        for pattern, k in zip(found[new].tolist(), at[hits[first[new]]].tolist()):
-            phrase = texts[text[k]][offset[k] : offset[k] + window]
-            automaton.add_word("".join([code.setdefault(word, _character(len(code))) for word in phrase]), int(owners[pattern]))
-            if len(automaton) == AUTOMATON_WINDOWS:
-                automaton.make_automaton()
-                yield automaton, code
-                automaton, code = ahocorasick.Automaton(), {}
-    if len(automaton):
+        reading = np.argsort(first[new])
+        starts = at[hits[first[new][reading]]]
+        begin = before = -2
+        for start, own in zip(starts.tolist(), owner[found[new][reading]].tolist()):
+            source, k = coded[text[start]], int(offset[start])
+            if start != before + 1 or not k:
+                if len(owners) >= AUTOMATON_WINDOWS:
+                    automaton.make_automaton()
+                    yield automaton, owners
+                    automaton, owners = ahocorasick.Automaton(), {}
+                begin = start
+            owners[source[k * width : (k + window) * width]] = own
+            # The parts that this window completes: the first window of a passage may hold two.
+            for shift in range(window - part + 1) if start == begin else (window - part,):
+                if (start + shift - begin) % part == 0:
+                    automaton.add_word(source[(k + shift) * width : (k + shift + part) * width], part)
+            before = start
+    if owners:
         automaton.make_automaton()
-        yield automaton, code
+        yield automaton, owners
 
 
 def _joined(prints: np.ndarray, checks: np.ndarray) -> np.ndarray:
     return prints.view(np.uint64) ^ scramble(checks.astype(np.uint64))
-
-
-def _character(number: int) -> str:
-    """A character for a word's number; 0 stays free for unknown words, surrogates are left out."""
-    return chr(number + 1 if number < 0xD7FF else number + 0x801)
