@@ -16,7 +16,7 @@ from itertools import chain, compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.llm.rolling_hash import CHECK_BASE, byte_classes, ngram_hashes, passes, recurring, scramble, word_blocks
@@ -100,11 +100,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["print", "check", "place", "shard"])
 
     windows = rows.select("text", "place", "shard").mapInArrow(hash_windows, "print long, check int, place long, shard int")
+    # Dealt out before they are grouped: a set of shards in each task's partial result would double the shuffle.
     confirmed = (
-        windows.groupBy("print", "check")
+        windows.repartition("print")
+        .groupBy("print", "check")
         .agg(F.min("place").alias("owner"), F.max("place").alias("last"), F.collect_set("shard").alias("shards"))
         .where(F.col("owner") < F.col("last"))
-        .select(F.explode("shards").alias("shard"), "print", "check", "owner")
+        .select(F.explode("shards").alias("shard"), _joined(F.col("print"), F.col("check").cast("long")).alias("key"), "owner")
     )
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
@@ -152,14 +154,13 @@ def _automata(held: pa.Table, patterns: pa.Table, candidates, coded: list[str],
     window, one of which lies whole in every window.  Its value is the part's length.
     """
     part = (window + 1) // 2
-    keys = _joined(patterns["print"].to_numpy(), patterns["check"].to_numpy())
-    order = np.argsort(keys)
-    keys, owner = keys[order], patterns["owner"].to_numpy()[order]
+    order = np.argsort(patterns["key"].to_numpy())
+    keys, owner = patterns["key"].to_numpy()[order], patterns["owner"].to_numpy()[order]
     places, wanted = held["place"].to_numpy(), np.ones(len(keys), bool)
     automaton, owners = ahocorasick.Automaton(), {}
     for words, anchors, text, offset in _windows(held, window) if len(keys) else ():
         at, prints, checks = candidates(words, anchors, text)
-        seen = _joined(prints, checks)
+        seen = _joined(prints, checks.astype(np.int64))
         found = np.minimum(np.searchsorted(keys, seen), len(keys) - 1)
         hits = np.flatnonzero((keys[found] == seen) & (owner[found] < places[text[at]]))
         found, first = np.unique(found[hits], return_index=True)
@@ -187,5 +188,6 @@ def _automata(held: pa.Table, patterns: pa.Table, candidates, coded: list[str],
         yield automaton, owners
 
 
-def _joined(prints: np.ndarray, checks: np.ndarray) -> np.ndarray:
-    return prints.view(np.uint64) ^ scramble(checks.astype(np.uint64))
+def _joined(print_, check):
+    """One number for both hashes of a window, which is enough within a shard; for columns and arrays alike."""
+    return print_.bitwiseXOR(F.shiftleft(check, 17)) if isinstance(print_, Column) else print_ ^ (check << 17)
