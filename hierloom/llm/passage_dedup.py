@@ -16,6 +16,7 @@ from itertools import chain, compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,15 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return scramble(least)
 
 
+def _texts(batch: pa.RecordBatch | pa.Table) -> list[str | None]:
+    column = batch["row"]
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return [text for chunk in chunks for text in pc.struct_field(chunk, "text").to_pylist()]
+
+
 def _windows(batch: pa.RecordBatch | pa.Table, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(word hashes, anchors, text, first word) per block; windows across two texts have the text -1."""
-    texts = [(text or "").encode() for text in batch["text"].to_pylist()]
+    texts = [(text or "").encode() for text in _texts(batch)]
     for words in word_blocks(texts, CLASSES):
         if len(words.hashes) >= window:
             first, last = words.text[: len(words.text) - window + 1], words.text[window - 1 :]
@@ -72,9 +79,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     rows = packed(docs).select(
-        "row", F.col("row.text").alias("text"), F.coalesce("row.doc_id", F.lit(LAST)).alias("place"),
+        "row", F.coalesce("row.doc_id", F.lit(LAST)).alias("place"),
         F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(shards)).cast("int").alias("shard"))
 
+    text = F.struct("row.text").alias("row")
+
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, anchors, text, _ in _windows(batch, window):
@@ -83,7 +92,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                 keys, counts = np.unique(anchors[new] & KEY_BITS, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
 
-    shared = recurring(rows.select("text").mapInArrow(count_anchors, "key long, count long"), 2)
+    shared = recurring(rows.select(text).mapInArrow(count_anchors, "key long, count long"), 2)
 
     def candidates(words: np.ndarray, anchors: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(first word, hash, checksum) of the windows that may recur."""
@@ -96,10 +105,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             places, shard = batch["place"].to_numpy(), batch["shard"].to_numpy()
             for words, anchors, text, _ in _windows(batch, window):
                 at, prints, checks = candidates(words, anchors, text)
+                # A text may go round in circles; each of its windows counts once.
+                _, once = np.unique(prints.view(np.uint64) ^ scramble(text[at].astype(np.uint64)), return_index=True)
+                at, prints, checks = at[once], prints[once], checks[once]
                 columns = [prints, checks, places[text[at]], shard[text[at]]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["print", "check", "place", "shard"])
 
-    windows = rows.select("text", "place", "shard").mapInArrow(hash_windows, "print long, check int, place long, shard int")
+    windows = rows.select(text, "place", "shard").mapInArrow(hash_windows, "print long, check int, place long, shard int")
     # Dealt out before they are grouped: a set of shards in each task's partial result would double the shuffle.
     confirmed = (
         windows.repartition("print")
@@ -110,7 +122,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
-        texts = [(text or "").encode().split() for text in held["text"].to_pylist()]
+        texts = [(text or "").encode().split() for text in _texts(held)]
         coded, width = _coded(texts)
         gone, places = [bytearray(len(words)) for words in texts], held["place"].to_pylist()
         for automaton, owners in _automata(held, patterns, candidates, coded, width, window):
