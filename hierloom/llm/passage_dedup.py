@@ -112,13 +112,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["print", "check", "place", "shard"])
 
     windows = rows.select(text, "place", "shard").mapInArrow(hash_windows, "print long, check int, place long, shard int")
+    # If every row has a shard of its own, the first document is alone in its shard, where nothing goes.
+    alone = F.size("shards") == F.col("rows")
+    others = F.when(alone, F.array_remove("shards", F.col("first_shard"))).otherwise(F.col("shards"))
     # Dealt out before they are grouped: a set of shards in each task's partial result would double the shuffle.
     confirmed = (
         windows.repartition("print")
         .groupBy("print", "check")
-        .agg(F.min("place").alias("owner"), F.max("place").alias("last"), F.collect_set("shard").alias("shards"))
+        .agg(
+            F.min("place").alias("owner"), F.max("place").alias("last"), F.min_by("shard", "place").alias("first_shard"),
+            F.count("*").alias("rows"), F.collect_set("shard").alias("shards"))
         .where(F.col("owner") < F.col("last"))
-        .select(F.explode("shards").alias("shard"), _joined(F.col("print"), F.col("check").cast("long")).alias("key"), "owner")
+        .select(F.explode(others).alias("shard"), _joined(F.col("print"), F.col("check").cast("long")).alias("key"), "owner")
     )
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
