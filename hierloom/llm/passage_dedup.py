@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hierloom.llm.rolling_hash import CHECK_BASE, byte_classes, ngram_hashes, passes, recurring, scramble, word_blocks
+from hierloom.llm.rolling_hash import CHECK_BASE, byte_classes, ngram_hashes, passes, raw_texts, recurring, scramble, word_blocks
 from hierloom.llm.storage import packed, unpacked
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -47,16 +47,15 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return scramble(least)
 
 
-def _texts(batch: pa.RecordBatch | pa.Table) -> list[str | None]:
+def _texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
     column = batch["row"]
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return [text for chunk in chunks for text in pc.struct_field(chunk, "text").to_pylist()]
+    return [text for chunk in chunks for text in raw_texts(pc.struct_field(chunk, "text"))]
 
 
 def _windows(batch: pa.RecordBatch | pa.Table, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(word hashes, anchors, text, first word) per block; windows across two texts have the text -1."""
-    texts = [(text or "").encode() for text in _texts(batch)]
-    for words in word_blocks(texts, CLASSES):
+    for words in word_blocks(_texts(batch), CLASSES):
         if len(words.hashes) >= window:
             first, last = words.text[: len(words.text) - window + 1], words.text[window - 1 :]
             offset = np.arange(len(first)) - np.searchsorted(first, first)
@@ -127,7 +126,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
-        texts = [(text or "").encode().split() for text in _texts(held)]
+        texts = [text.split() for text in _texts(held)]
         coded, width = _coded(texts)
         gone, places = [bytearray(len(words)) for words in texts], held["place"].to_pylist()
         for automaton, owners in _automata(held, patterns, candidates, coded, width, window):
@@ -137,9 +136,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                     for first in range(max(0, last + part - window), last + 1):
                         if owners.get(text[first * width : (first + window) * width], place) < place:
                             drop[first : first + window] = b"\1" * window
-        kept = [b" ".join(compress(words, drop.translate(FLIPPED))).decode() for words, drop in zip(texts, gone)]
+        kept = [b" ".join(compress(words, drop.translate(FLIPPED)) if 1 in drop else words) for words, drop in zip(texts, gone)]
         return pa.table({
-            "row": held["row"], "kept": pa.array(kept, pa.string()), "n_words": pa.array(map(len, texts), pa.int64()),
+            "row": held["row"], "kept": pa.array(kept, pa.binary()).cast(pa.string()), "n_words": pa.array(map(len, texts), pa.int64()),
             "n_removed": pa.array([drop.count(1) for drop in gone], pa.int64())})
 
     schema = rows.select("row").schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hierloom.llm.rolling_hash import CHECK_BASE, WORD_BASE, byte_classes, ngram_hashes, passes, recurring, scramble, word_blocks
+from hierloom.llm.rolling_hash import CHECK_BASE, WORD_BASE, byte_classes, ngram_hashes, passes, raw_texts, recurring, scramble, word_blocks
 from hierloom.llm.storage import store
 from hierloom.operators.lineage import broadcast_within
 
@@ -35,9 +35,8 @@ PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("length",
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(word hashes, text, piece, hash of the text's language) for the words of a batch."""
-    texts = [(text or "").encode().lower() for text in batch["text"].to_pylist()]
     langs = np.array([xxhash.xxh64_intdigest(lang) for lang in batch["lang"].to_pylist()], np.uint64)
-    for words in word_blocks(texts, CLASSES):
+    for words in word_blocks(raw_texts(batch["text"]), CLASSES, fold=True):
         yield words.hashes, words.text, words.piece, langs[words.text]
 
 
@@ -124,7 +123,7 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, fingerpri
                 counts = {(w["print"], w["check"]): w["count"] for w in wanted}
                 prints = np.array([p for p, _ in counts], np.int64)
                 row, phrases = batch.slice(i, 1), {}
-                text = (row["text"][0].as_py() or "").encode().lower().translate(TO_BLANK).translate(TO_END)
+                text = raw_texts(row["text"])[0].lower().translate(TO_BLANK).translate(TO_END)
                 tokens = text.replace(b"\n", b" ").split()
                 for words, _, piece, langs in _blocks(row):
                     for n, at, found_prints, checks in hashed(words, piece, langs):

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Texts are taken together up to this many bytes; a longer text is cut between words.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 # Odd bases, so that their powers have inverses: one for bytes, two independent ones for words.
 BYTE_BASE, WORD_BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 FILTER_BITS = 27
@@ -100,13 +101,19 @@ def _hash_words(raw: bytes, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(hashes), np.concatenate(starts), np.concatenate(pieces)
 
 
-def word_blocks(texts: Sequence[bytes], classes: np.ndarray) -> Iterator[Words]:
-    """The words of all ``texts`` in order, in blocks of whole texts of about BLOCK_BYTES."""
+def raw_texts(column: pa.Array) -> list[bytes]:
+    """The texts of a column in UTF-8; NULL becomes empty."""
+    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+def word_blocks(texts: Sequence[bytes], classes: np.ndarray, fold: bool = False) -> Iterator[Words]:
+    """The words of all ``texts`` in order, in blocks of whole texts of about BLOCK_BYTES; ``fold`` lower-cases A-Z."""
     first, held = 0, 0
     for i in range(len(texts) + 1):
         if first < i and (i == len(texts) or held + len(texts[i]) > BLOCK_BYTES):
             # The line feed keeps the last word of a text apart from the first of the next.
-            hashes, starts, pieces = _hash_words(b"\n".join(texts[first:i]) + b"\n", classes)
+            raw = b"\n".join(texts[first:i]) + b"\n"
+            hashes, starts, pieces = _hash_words(raw.lower() if fold else raw, classes)
             bounds = np.cumsum([len(text) + 1 for text in texts[first:i]])
             yield Words(hashes, first + np.searchsorted(bounds, starts, side="right"), pieces)
             first, held = i, 0
