@@ -47,10 +47,9 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return scramble(least)
 
 
-def _texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
+def _texts(batch: pa.RecordBatch | pa.Table) -> pa.Array:
     column = batch["row"]
-    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return [text for chunk in chunks for text in raw_texts(pc.struct_field(chunk, "text"))]
+    return pc.struct_field(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column, "text")
 
 
 def _windows(batch: pa.RecordBatch | pa.Table, window: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -126,7 +125,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
 
     def locate(held: pa.Table, patterns: pa.Table) -> pa.Table:
-        texts = [text.split() for text in _texts(held)]
+        texts = [text.split() for text in raw_texts(_texts(held))]
         coded, width = _coded(texts)
         gone, places = [bytearray(len(words)) for words in texts], held["place"].to_pylist()
         for automaton, owners in _automata(held, patterns, candidates, coded, width, window):

@@ -36,7 +36,7 @@ PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("length",
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(word hashes, text, piece, hash of the text's language) for the words of a batch."""
     langs = np.array([xxhash.xxh64_intdigest(lang) for lang in batch["lang"].to_pylist()], np.uint64)
-    for words in word_blocks(raw_texts(batch["text"]), CLASSES, fold=True):
+    for words in word_blocks(batch["text"], CLASSES, fold=True):
         yield words.hashes, words.text, words.piece, langs[words.text]
 
 

@@ -7,12 +7,13 @@ n-gram costs the same for any n.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ BYTE_BASE, WORD_BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA07
 FILTER_BITS = 27
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=3)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of ``base`` and of its inverse."""
     def powers(x: int) -> np.ndarray:
@@ -44,7 +45,8 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """The hash of ``values[start:end]`` for every pair of ``starts`` and ``ends``."""
-    size = 1 << max(10, int(len(values)).bit_length())
+    # One size for nearly all blocks, so that few tables of powers are held.
+    size = 1 << max(20, len(values).bit_length())
     powers, inverses = _powers(base, size)
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=prefix[1:])
@@ -106,19 +108,20 @@ def raw_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def word_blocks(texts: Sequence[bytes], classes: np.ndarray, fold: bool = False) -> Iterator[Words]:
-    """The words of all ``texts`` in order, in blocks of whole texts of about BLOCK_BYTES; ``fold`` lower-cases A-Z."""
+def word_blocks(column: pa.Array, classes: np.ndarray, fold: bool = False) -> Iterator[Words]:
+    """The words of a column of texts in order, in blocks of whole texts of about BLOCK_BYTES; ``fold`` lower-cases A-Z."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).tolist()
     first, held = 0, 0
-    for i in range(len(texts) + 1):
-        if first < i and (i == len(texts) or held + len(texts[i]) > BLOCK_BYTES):
+    for i in range(len(sizes) + 1):
+        if first < i and (i == len(sizes) or held + sizes[i] > BLOCK_BYTES):
             # The line feed keeps the last word of a text apart from the first of the next.
-            raw = b"\n".join(texts[first:i]) + b"\n"
+            raw = b"\n".join(raw_texts(column.slice(first, i - first))) + b"\n"
             hashes, starts, pieces = _hash_words(raw.lower() if fold else raw, classes)
-            bounds = np.cumsum([len(text) + 1 for text in texts[first:i]])
+            bounds = np.cumsum([size + 1 for size in sizes[first:i]])
             yield Words(hashes, first + np.searchsorted(bounds, starts, side="right"), pieces)
             first, held = i, 0
-        if i < len(texts):
-            held += len(texts[i]) + 1
+        if i < len(sizes):
+            held += sizes[i] + 1
 
 
 def recurring(keys: DataFrame, least: int) -> Broadcast:

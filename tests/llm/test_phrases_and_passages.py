@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,10 +105,10 @@ def test_odd_rows(odd):
 
 
 def test_texts_are_cut_only_between_words(monkeypatch):
-    text = b"some words, of several. lengths\tand so on " * 5
-    whole = list(rolling_hash.word_blocks([text, b"", text], phrase_mining.CLASSES))
+    texts = pa.array(["some words, of several. lengths\tand so on " * 5, None, "some more words " * 5])
+    whole = list(rolling_hash.word_blocks(texts, phrase_mining.CLASSES))
     monkeypatch.setattr(rolling_hash, "BLOCK_BYTES", 7)
-    cut = list(rolling_hash.word_blocks([text, b"", text], phrase_mining.CLASSES))
+    cut = list(rolling_hash.word_blocks(texts, phrase_mining.CLASSES))
     assert len(whole) == 1 and len(cut) > 1
     assert whole[0].hashes.tolist() == [h for block in cut for h in block.hashes.tolist()]
     assert whole[0].text.tolist() == [t for block in cut for t in block.text.tolist()] and whole[0].text.max() == 2
