@@ -33,21 +33,11 @@ def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAS
     is flagged as a cycle and ends its walk, so every walk ends on any graph.
     Duplicate current rows give separate walks.
     """
-    return closure_over(current_rows(history), broadcast_rows)
-
-
-def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 starts: DataFrame | None = None) -> DataFrame:
-    """The upward walks of ``hierarchy_closure`` over any set of reporting rows.
-
-    ``rows`` stands for the organisation (the current rows, or the versions
-    valid on one day); each of its rows is a step target and starts a walk,
-    unless ``starts`` names the rows that do.
-    """
+    rows = current_rows(history)
     edges = _materialise(rows.where(F.col("emp").isNotNull()).select(
         F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next")))
     lookup = _sized(edges, broadcast_rows)
-    frontier = _materialise((rows if starts is None else starts).select(
+    frontier = _materialise(rows.select(
         F.col("emp").alias("descendant"),
         F.col("emp").alias("ancestor"),
         F.lit(1).cast("bigint").alias("depth"),
@@ -80,64 +70,101 @@ def closure_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     return closure.drop("_next")
 
 
-def subordinate_counts(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def subordinate_counts(history: DataFrame) -> DataFrame:
     """Per current supervisor, the steps of ``hierarchy_closure`` at depth 2 (direct) and from depth 2 on (total)."""
-    return subordinate_counts_over(current_rows(history), broadcast_rows)
+    return subordinate_counts_over(current_rows(history))
 
 
-def subordinate_counts_over(rows: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``subordinate_counts`` over any set of reporting rows, without storing the walks.
+def subordinate_counts_over(rows: DataFrame) -> DataFrame:
+    """``subordinate_counts`` over any set of reporting rows, in a number of jobs that grows with the logarithm of the depth.
 
-    Walks that wait for the same supervisor go on together as one row with
-    their number, so each level shrinks to the managers of that level.  Only
-    rows whose line reaches a loop need their own path, to stop at the first
-    id that comes again.
+    Ids may be of any type.  Lines that end are never stored: each round adds to every
+    manager what has arrived below it and doubles the reach of its edges.  Only walks
+    inside the loops need paths, to stop at the first id that comes again.
     """
-    looping = _ids_reaching_loops(rows)
-    sup = F.col("suprvsr")
-    marked = rows.join(looping.select(F.col("_up").alias("suprvsr"), F.lit(True).alias("_loops")), "suprvsr", "left")
-    frontier = marked.where(F.col("_loops").isNull() & sup.isNotNull()).groupBy(sup.alias("_next")).agg(
-        F.count(F.lit(1)).alias("_walks"))
-    edges = _materialise(rows.where(F.col("emp").isNotNull()).groupBy(
-        F.col("emp").alias("_up"), sup.alias("_up_next")).agg(F.count(F.lit(1)).alias("_rows")))
-    lookup = _sized(edges, broadcast_rows)
-    paths = closure_over(rows, broadcast_rows, marked.where(F.col("_loops")).select("emp", "suprvsr"))
-    steps = paths.where(F.col("depth") >= 2).groupBy(F.col("ancestor").alias("emp")).agg(
-        F.count_if(F.col("depth") == 2).alias("_direct"), F.count(F.lit(1)).alias("_total"))
-    first = True
-    while True:
-        level = _materialise(frontier.join(lookup, F.col("_next") == F.col("_up")).select(
-            "_up", "_up_next", (F.col("_walks") * F.col("_rows")).alias("_walks")))
-        if level.isEmpty():
-            break
-        direct = F.col("_walks") if first else F.lit(0).cast("bigint")
-        steps = steps.unionByName(level.select(
-            F.col("_up").alias("emp"), direct.alias("_direct"), F.col("_walks").alias("_total")))
-        frontier = level.where(F.col("_up_next").isNotNull()).groupBy(F.col("_up_next").alias("_next")).agg(
-            F.sum("_walks").alias("_walks"))
-        first = False
-    return steps.groupBy("emp").agg(
-        F.sum("_direct").cast("bigint").alias("direct_reportees"),
-        F.sum("_total").cast("bigint").alias("total_reportees"))
-
-
-def _ids_reaching_loops(rows: DataFrame) -> DataFrame:
-    """Supervisor ids (_up) from which some upward line never ends.
-
-    Drops, round by round, the supervisors whose own supervisors have all been
-    dropped; what no round drops leads into a loop.  Only edges between
-    supervisors take part.
+    edges = _materialise(rows.groupBy("emp", "suprvsr").agg(F.count(F.lit(1)).alias("n")))
+    looping = _ids_reaching_loops(edges)
+    named = edges.where(F.col("suprvsr").isNotNull())
+    ending = named.join(looping.select(F.col("id").alias("suprvsr")), "suprvsr", "left_anti")
+    walks = _walks_in_loops(edges, looping)
+    outside = named.join(looping.select(F.col("id").alias("emp")), "emp", "left_anti")
+    entering = outside.groupBy(F.col("suprvsr").alias("first")).agg(F.sum("n").alias("entering"))
+    walks = walks.join(entering, "first", "left")
+    steps, entering = F.size("path"), F.coalesce("entering", F.lit(0)) * F.col("n")
+    own = F.col("n") * (steps >= 2).cast("bigint")
+    in_loops = walks.select(
+        F.element_at("path", -1).alias("emp"),
+        (F.when(steps == 1, entering).otherwise(F.col("n") * (steps == 2).cast("bigint"))).alias("direct"),
+        (entering + own).alias("total"))
+
+    direct = ending.groupBy(F.col("suprvsr").alias("id")).agg(F.sum("n").alias("direct"), F.sum("n").alias("total"))
+    leaving = walks.where(~F.col("cycle") & F.col("next").isNotNull()).join(
+        looping.select(F.col("id").alias("next")), "next", "left_anti")
+    arrived = _materialise(
+        direct.unionByName(leaving.select(F.col("next").alias("id"), F.lit(0).cast("bigint").alias("direct"), (entering + own).alias("total")))
+        .groupBy("id").agg(F.sum("direct").alias("direct"), F.sum("total").alias("total")))
+    jumps = _materialise(
+        named.join(looping.select(F.col("id").alias("emp")), "emp", "left_anti")
+        .join(arrived.select(F.col("id").alias("emp")), "emp", "left_semi")
+        .select(F.col("emp").alias("id"), F.col("suprvsr").alias("to"), "n"))
+    while not jumps.isEmpty():
+        passed = arrived.join(jumps, "id").select(
+            F.col("to").alias("id"), F.lit(0).cast("bigint").alias("direct"), (F.col("total") * F.col("n")).alias("total"))
+        arrived = _materialise(arrived.unionByName(passed).groupBy("id").agg(F.sum("direct").alias("direct"), F.sum("total").alias("total")))
+        ahead = jumps.select(F.col("id").alias("to"), F.col("to").alias("end"), F.col("n").alias("m"))
+        jumps = _materialise(jumps.join(ahead, "to").groupBy("id", F.col("end").alias("to")).agg(F.sum(F.col("n") * F.col("m")).alias("n")))
+
+    # Every current row of a manager counts as a step of its own.
+    copies = edges.groupBy("emp").agg(F.sum("n").alias("n"))
+    elsewhere = arrived.withColumnRenamed("id", "emp").join(copies, "emp").select(
+        "emp", (F.col("direct") * F.col("n")).alias("direct"), (F.col("total") * F.col("n")).alias("total"))
+    return elsewhere.unionByName(in_loops).groupBy("emp").agg(
+        F.sum("direct").cast("bigint").alias("direct_reportees"),
+        F.sum("total").cast("bigint").alias("total_reportees")).where(F.col("total_reportees") > 0)
+
+
+def _ids_reaching_loops(edges: DataFrame) -> DataFrame:
+    """Supervisor ids from which some upward line never ends.
+
+    Every round doubles the length of the lines looked at.  Among lines that end there
+    is one of every length up to the longest, so once a round loses no id, the ids that
+    are left lead into loops.
+    """
+    upward = edges.where(F.col("emp").isNotNull() & F.col("suprvsr").isNotNull()).select(
+        F.col("emp").alias("id"), F.col("suprvsr").alias("to"))
+    supervisors = upward.select(F.col("to").alias("id")).distinct()
+    jumps = _materialise(upward.join(supervisors, "id", "left_semi"))
+    before, left = None, jumps.select("id").distinct().count()
+    while left and left != before:
+        ahead = jumps.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        jumps = _materialise(jumps.join(ahead, "to").select("id", F.col("end").alias("to")).distinct())
+        before, left = left, jumps.select("id").distinct().count()
+    return _materialise(jumps.select("id").distinct())
+
+
+def _walks_in_loops(edges: DataFrame, looping: DataFrame) -> DataFrame:
+    """(first, path, next, cycle, n) of every upward walk through ``looping`` ids, up to the first id that comes again.
+
+    All beginnings of a walk are walks too.  ``n`` counts the repeated rows along it, and
+    ``next`` is the supervisor after it.  A round appends all known walks to the longest.
     """
-    edges = rows.where(F.col("emp").isNotNull() & F.col("suprvsr").isNotNull()).select(
-        F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next"))
-    supervisors = edges.select(F.col("_up_next").alias("_up")).distinct()
-    left = _materialise(edges.join(supervisors, "_up", "left_semi").distinct())
-    before, count = None, left.count()
-    while count and count != before:
-        alive = left.select(F.col("_up").alias("_up_next")).distinct()
-        left = _materialise(left.join(alive, "_up_next", "left_semi"))
-        before, count = count, left.count()
-    return left.select("_up").distinct()
+    walks = _materialise(edges.join(looping.select(F.col("id").alias("emp")), "emp", "left_semi").select(
+        F.col("emp").alias("first"), F.array("emp").alias("path"), F.col("suprvsr").alias("next"), F.lit(False).alias("cycle"), "n"))
+    length = 1
+    while True:
+        open_ends = walks.where((F.size("path") == length) & ~F.col("cycle"))
+        ahead = walks.select(*[F.col(c).alias(f"_{c}") for c in walks.columns])
+        inner = F.slice("_path", F.lit(1), F.size("_path") - 1)
+        longer = _materialise(
+            open_ends.join(ahead, F.col("next") == F.col("_first"))
+            .where(~F.arrays_overlap("path", inner))
+            .select(
+                "first", F.concat("path", "_path").alias("path"), F.col("_next").alias("next"),
+                (F.col("_cycle") | F.array_contains("path", F.element_at("_path", -1))).alias("cycle"),
+                (F.col("n") * F.col("_n")).alias("n")))
+        if longer.isEmpty():
+            return walks
+        walks, length = _materialise(walks.unionByName(longer)), 2 * length
 
 
 def top_managers(counts: DataFrame, n: int = 100) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.functions.checks import violation_codes
 from hierloom.operators import reports
-from hierloom.operators.history import apply_versions, merge_history_as_coded, merge_history_sequenced
+from hierloom.operators.history import apply_versions, current_rows, merge_history_as_coded, merge_history_sequenced
 from hierloom.operators.lineage import materialise
 from hierloom.operators.repair import missed_changes, repair_history, standardised
 from hierloom.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -62,18 +62,45 @@ def run_dates(start: dt.date, end: dt.date, every_days: int = 14) -> list[dt.dat
     return out
 
 
+def coded_reports_by_run(histories: DataFrame) -> dict[str, DataFrame]:
+    """Reports A-D of many histories at once, with the run date ``as_of`` beside every row.
+
+    Ids and grades carry their run date, so rows of different runs never meet.
+    """
+    def of_run(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("as_of", F.col(name).alias("value"))).alias(name)
+
+    ids = histories.select("as_of", of_run("emp"), "grade", "rpt_st_dt", "rpt_end_dt", of_run("suprvsr"))
+    rows = materialise(ids.withColumn("grade", F.struct("as_of", F.col("grade").alias("value"))))
+    grade = [F.col("grade.as_of").alias("as_of"), F.col("grade.value").alias("grade")]
+    return {
+        "ranking": reports.ranked_supervisors(rows).select(F.col("emp.value").alias("emp"), *grade, "count", "rank"),
+        "span": reports.span_over(current_rows(rows)).select(*grade, "avg_dir_reportees", "avg_total_reportees"),
+        "eligible": reports.eligible_without_reports(ids).select("emp.as_of", F.col("emp.value").alias("emp"), "grade"),
+        "movement": reports.joiners_leavers(rows, F.col("as_of")).select(*grade, "resigned", "joined"),
+    }
+
+
 def biweekly_backfill(history: DataFrame, events: DataFrame, start: dt.date, end: dt.date,
-                      store: str) -> DataFrame:
+                      store: str, every_days: int = 14) -> DataFrame:
     """Replay the fortnightly refresh from ``start`` to ``end``; each run merges onto the last.
 
-    Every run's history is published as its own snapshot (which also cuts the
-    lineage between runs) and its four reports are written tagged with the run
-    date.  Returns every run's joiner and leaver report.
+    Every run's history is published as its own snapshot, which also cuts the lineage
+    between runs.  The four reports are then computed once over all snapshots and
+    written partitioned by run date.  Returns every run's joiner and leaver report.
     """
-    spark = history.sparkSession
-    current = history
-    for as_of in run_dates(start, end):
-        current = refresh_run(current, events, as_of, store)
+    spark, root, paths, current = history.sparkSession, f"{store}/history", [], history
+    latest = snapshots.latest_version(spark, root)
+    first = 0 if latest is None else latest + 1
+    for version, as_of in enumerate(run_dates(start, end, every_days), first):
+        snapshots.publish(merge_history_sequenced(current, events, as_of).select(*HISTORY_COLUMNS), root, version)
+        paths.append(snapshots.version_path(root, version))
+        current = spark.read.schema(HISTORY_SCHEMA).parquet(paths[-1])
+    published = spark.read.schema(HISTORY_SCHEMA).option("basePath", root).parquet(*paths)
+    days = (F.col("v") - F.lit(first)).cast("int") * every_days
+    for name, report in coded_reports_by_run(published.withColumn("as_of", F.date_add(F.lit(start), days))).items():
+        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
+            f"{store}/reports/{name}")
     return spark.read.parquet(f"{store}/reports/movement").select(
         F.col("as_of").cast("date").alias("as_of"), "grade", "resigned", "joined")
 

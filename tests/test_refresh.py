@@ -36,14 +36,19 @@ def test_refresh_reports_on_the_published_history(spark, small, tmp_path, merge)
         assert rows(stored.select(*report.columns)) == rows(report)
 
 
-def test_backfill_merges_each_run_onto_the_last(small, tmp_path):
+def test_backfill_merges_each_run_onto_the_last(spark, small, tmp_path):
     history, log = small
     first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 16)
-    expected, current = [], history
+    expected, singly, current = [], {}, history
     for day in (first, second):
         current = merge_history_sequenced(current, log, day)
         expected += [(day, r.grade, r.resigned, r.joined) for r in rp.joiners_leavers(current, day).collect()]
+        singly[day] = refresh.coded_reports(current, day)
     assert rows(refresh.biweekly_backfill(history, log, first, second, str(tmp_path))) == normalise(expected)
+    for day, reports in singly.items():
+        for name, report in reports.items():
+            stored = spark.read.parquet(f"{tmp_path}/reports/{name}/as_of={day}")
+            assert rows(stored.select(*report.columns)) == rows(report), name
 
 
 def test_preview_shows_the_top_of_each_report(small):
