@@ -19,7 +19,9 @@ from hierloom.llm.boosted_trees import BoostedTrees
 from hierloom.llm.html_training import labelled_pages
 from hierloom.llm.storage import packed, unpacked
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.S)
+# A quote opens an attribute's value only straight after the equals sign.  What stays open at the end of the page ends there.
+ATTRIBUTE_LIST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTE_LIST})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
 ATTRIBUTES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that hold no markup: all up to their end tag is raw text.

@@ -7,7 +7,6 @@ one-hot bytes is a table with one row per byte value, so applying it means addin
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 WINDOW = 256
 CHUNK = 128
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -125,7 +123,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
-            if network is None or text is None or not LETTER.search(text):
+            if network is None or text is None or not any(map(str.isalpha, text)):
                 found.append((UNKNOWN, 0.0))
                 continue
             windows = text_windows(text)

@@ -1,5 +1,7 @@
 """What each method adds: held-out accuracy, slots, ledgers, runs, budgets."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -79,6 +81,29 @@ def test_hidden_elements_without_end_tags():
     assert text("<head><noscript><img src=x></noscript><title>No</title></head><p>One<noscript><p>No</p></noscript></p>") == "One"
 
 
+def test_quotes_in_tags():
+    # Markup made up for this test.
+    def text(html):
+        page = html_extraction.Page(html)
+        return page.text(np.ones(len(page.tags), dtype=bool))
+
+    assert text("<p title=it's>One</p><p>It isn't two</p>") == "One It isn't two"
+    assert text("<p don't>One</p><p title = \"a > b\" class='x>y'>Two</p>") == "One Two"
+    assert text("<a href=?q=\"x>One</a> <p class=\"open>Two</p>") == "One Two"
+    assert text('<p>One "two" <b class=>three</b></p>') == 'One "two" three'
+    for part in ('<a "', '<a ="', "<a '", '<p title="x>', "<! ", "</ "):
+        started = time.perf_counter()
+        text("<p>One</p>" + part * (1_000_000 // len(part)))
+        assert time.perf_counter() - started < 10
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([("some words", "en"), ("des mots", "fr")], "text string, lang string")
+    network = language_id.fit_languages(docs)
+    odd = spark.createDataFrame([("½ ² 12",), ("①_",), ("é",)], "text string")
+    assert [r["lang_pred"] == "und" for r in language_id.predict_languages(odd, network).collect()] == [True, True, False]
+
+
 def test_ledger_scans_only_new_pairs(spark):
     # Credentials made up for this test.
     docs = spark.createDataFrame([(1, 'token = "made-up-1"'), (2, 'token = "made-up-1"'), (3, "Password: abc")], "doc_id long, text string")
