@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from hierloom.schema import EVENT_COLUMNS, OPEN_DATE, RESIGNED
 
 # Days before the run date that a run picks up: postings from as_of-14 to as_of-1.
 POSTING_WINDOW_DAYS = 14
+# Binary logarithm of a sketch's registers: estimates are within 2.5 % in nearly all cases.
+SKETCH_SIZE = 14
 
 
 def latest_event_order() -> list[Column]:
@@ -85,3 +88,22 @@ def approx_weekly_changed_employees(events: DataFrame, relative_sd: float = 0.01
             F.count(F.lit(1)).cast("bigint").alias("events"),
         )
     )
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """(posted_dt, employees): a small sketch of the distinct employees with a change posted on each day.
+
+    Sketches of a day are made from that day's rows alone, so a new day leaves the others as they are.
+    """
+    return events.where(F.col("posted_dt").isNotNull()).groupBy("posted_dt").agg(
+        F.hll_sketch_agg("emp", SKETCH_SIZE).alias("employees"))
+
+
+def changed_employees_in_ranges(sketches: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Estimated distinct employees over the last ``span`` days up to every day of ``daily_sketches``, for each span."""
+    span = F.explode(F.array(*map(F.lit, spans)))
+    reached = sketches.select("posted_dt", "employees", span.alias("span")).select(
+        "employees", "span", F.explode(F.sequence("posted_dt", F.date_add("posted_dt", F.col("span") - 1))).alias("last_day"))
+    return reached.join(sketches.select(F.col("posted_dt").alias("last_day")), "last_day", "left_semi").groupBy("last_day", "span").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("employees")).cast("double").alias("estimated_employees")).select(
+        F.date_sub("last_day", F.col("span") - 1).alias("first_day"), "last_day", "estimated_employees")

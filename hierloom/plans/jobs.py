@@ -205,6 +205,26 @@ def late_change_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
                                         scratch_path(spark, "catch_up"))
 
 
+def history_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records on which days every version of the history was believed."""
+    return refresh.record_known_versions(_history(spark, data_dir), _log(spark, data_dir), scratch_path(spark, "known_versions"))
+
+
+def path_updates_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supervisor paths that each posting day of the last fortnight altered."""
+    return refresh.keep_paths(_history(spark, data_dir), _log(spark, data_dir), AS_OF, scratch_path(spark, "paths"))
+
+
+def recover_skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the topic's events that the log lacks to a log of their own and lists them."""
+    return refresh.recover_skipped_records(_records(spark, data_dir), _log(spark, data_dir), scratch_path(spark, "recovered"))
+
+
+def changed_employees_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated employees with a change in the 7, 30, 90 and 365 days up to every posting day."""
+    return refresh.changed_employees_any_range(_log(spark, data_dir), (7, 30, 90, 365), scratch_path(spark, "sketches"))
+
+
 def rebuild_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.rebuild_paths(_history(spark, data_dir))
 
@@ -292,6 +312,10 @@ def reporting_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.reporting_line_changes(_history(spark, data_dir))
 
 
+def common_manager_of_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ln.common_manager_of_moves(_history(spark, data_dir))
+
+
 def reassign_orphaned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.reassign_orphaned_reports(_history(spark, data_dir))
 
@@ -445,3 +469,10 @@ def stream_resignation_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     stream_alerts.resignation_clusters_stream(_record_stream(spark, data_dir), store,
                                               f"{store}/_checkpoint").awaitTermination()
     return stream_alerts.read_resignation_clusters(spark, store)
+
+
+def unanswered_resignations(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = scratch_path(spark, "unanswered_resignations")
+    stream_alerts.unanswered_resignations_stream(_record_stream(spark, data_dir), _history(spark, data_dir), store,
+                                                 f"{store}/_checkpoint").awaitTermination()
+    return stream_alerts.read_unanswered_resignations(spark, store)

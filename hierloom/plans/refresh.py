@@ -9,15 +9,19 @@ run dates, each merging onto the previous run's published history.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierloom.functions.checks import violation_codes
 from hierloom.operators import reports
+from hierloom.operators.bitemporal import daily_paths, known_versions, path_updates
+from hierloom.operators.events import changed_employees_in_ranges, daily_sketches, posting_window
 from hierloom.operators.history import apply_versions, current_rows, merge_history_as_coded, merge_history_sequenced
 from hierloom.operators.lineage import materialise
+from hierloom.operators.ordering import first_per_group
+from hierloom.operators.records import offset_ranges, skipped_events, skipped_records
 from hierloom.operators.repair import missed_changes, repair_history, standardised
 from hierloom.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
 from hierloom.sources import snapshots
@@ -195,3 +199,49 @@ def late_change_catch_up(history: DataFrame, records: DataFrame, first_run: dt.d
     missed = spark.read.parquet(f"{store}/missed").select(*EVENT_COLUMNS)
     snapshots.publish(apply_versions(history, missed).select(*HISTORY_COLUMNS), f"{store}/history")
     return snapshots.read_published(spark, f"{store}/history", HISTORY_SCHEMA)
+
+
+def record_known_versions(history: DataFrame, events: DataFrame, store: str) -> DataFrame:
+    """Write what was known when to ``store``/known_versions and read it back; ``versions_known_on`` answers from it."""
+    known_versions(history, events).write.parquet(f"{store}/known_versions")
+    return history.sparkSession.read.parquet(f"{store}/known_versions")
+
+
+def keep_paths(history: DataFrame, events: DataFrame, as_of: dt.date, store: str) -> DataFrame:
+    """Keep the supervisor paths of the fortnight before ``as_of`` in ``store``/paths and list what each day altered.
+
+    The table holds all paths once, and then only the altered ones of each day in a
+    partition of its own.  ``paths_on`` reads it as of any day.
+    """
+    daily_paths(history, posting_window(events, as_of)).hint("rebalance", "day").write.partitionBy("day").parquet(f"{store}/paths")
+    return path_updates(_stored_paths(history.sparkSession, store))
+
+
+def paths_on(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
+    """(emp, path) of every current employee on ``day``, from the table of ``keep_paths``."""
+    latest = first_per_group(_stored_paths(spark, store).where(F.col("day") <= F.lit(day)), ["emp"], [F.col("day").desc()])
+    return latest.where(F.col("path").isNotNull()).select("emp", "path")
+
+
+def _stored_paths(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema("emp string, path string, day date").parquet(f"{store}/paths")
+
+
+def recover_skipped_records(records: DataFrame, log: DataFrame, store: str) -> DataFrame:
+    """Append every event that the log lacks to ``store``/log, once, and list them.
+
+    ``store``/outages names the unbroken ranges of skipped offsets.
+    """
+    spark = records.sparkSession
+    skipped_records(records, log).write.parquet(f"{store}/skipped")
+    skipped = spark.read.parquet(f"{store}/skipped")
+    offset_ranges(skipped).write.parquet(f"{store}/outages")
+    events = skipped_events(skipped)
+    events.select(*EVENT_COLUMNS).write.mode("append").parquet(f"{store}/log")
+    return events
+
+
+def changed_employees_any_range(events: DataFrame, spans: Sequence[int], store: str) -> DataFrame:
+    """Store one sketch per posting day under ``store``/sketches and answer every range from the sketches alone."""
+    daily_sketches(events).write.parquet(f"{store}/sketches")
+    return changed_employees_in_ranges(events.sparkSession.read.parquet(f"{store}/sketches"), spans)
