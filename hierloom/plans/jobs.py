@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hierloom.functions import grades
 from hierloom.operators import attrition_risk as risk
+from hierloom.operators import careers
 from hierloom.operators import events as ev
 from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
@@ -312,6 +313,11 @@ def reporting_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.reporting_line_changes(_history(spark, data_dir))
 
 
+def attrition_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers per team over the year up to the run date, against those that its grades explain."""
+    return ln.attrition_hotspots(_history(spark, data_dir), AS_OF - dt.timedelta(days=364), AS_OF)
+
+
 def common_manager_of_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.common_manager_of_moves(_history(spark, data_dir))
 
@@ -347,6 +353,10 @@ def career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.career_moves(_history(spark, data_dir))
 
 
+def common_career_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.common_career_sequences(_log(spark, data_dir))
+
+
 def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.grade_progression(_history(spark, data_dir))
 

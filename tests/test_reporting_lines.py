@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from hierloom.operators import lines
-from hierloom.schema import HISTORY_SCHEMA
+from hierloom.operators.careers import common_career_sequences
+from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA
 
 OPEN = dt.date(9999, 12, 31)
 FIRST = dt.date(2026, 1, 1)
@@ -109,3 +111,51 @@ def test_reassignment_matches_search(spark, seed):
         expected.add((emp, gone, *found))
     got = lines.reassign_orphaned_reports(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_hotspots_match_daily_walk(spark, seed):
+    rows, start, end = random_history(seed), day(20), day(50)
+    rng = random.Random(seed)
+    rows = [(emp, rng.choice(["G9", "G10", None]), *rest) for emp, _, *rest in rows]
+    supervisor = supervisors_on(rows, start)
+    valid = [r for r in rows if r[0] in supervisor and r[2] and r[3] and r[2] <= start <= r[3]]
+    grade: dict = {}
+    for emp in supervisor:
+        tied = sorted((r for r in valid if r[0] == emp), key=lambda r: (-r[2].toordinal(), r[4] is None, r[4] or ""))
+        best = [r[1] for r in tied if (r[2], r[4]) == (tied[0][2], tied[0][4]) and r[1]]
+        grade[emp] = max(best, default=None)
+    left = {emp: start <= max(r[3] for r in rows if r[0] == emp and r[3]) <= end for emp in supervisor}
+    rate = {g: sum(left[e] for e in grade if grade[e] == g) / sum(grade[e] == g for e in grade) for g in set(grade.values())}
+    teams = defaultdict(list)
+    for emp in supervisor:
+        for manager in chain(supervisor, emp):
+            teams[manager].append(emp)
+    found = {r["manager"]: r for r in lines.attrition_hotspots(spark.createDataFrame(rows, HISTORY_SCHEMA), start, end).collect()}
+    assert set(found) == set(teams)
+    for manager, team in teams.items():
+        leavers, mean = sum(left[e] for e in team), sum(rate[grade[e]] for e in team)
+        tail = 1 - sum(math.exp(-mean) * mean**i / math.factorial(i) for i in range(leavers))
+        assert (found[manager]["team"], found[manager]["leavers"]) == (len(team), leavers)
+        assert found[manager]["expected"] == pytest.approx(mean) and found[manager]["chance"] == pytest.approx(tail, abs=2e-6)
+
+
+def test_common_career_sequences(spark):
+    # Careers made up for this test; some changes take effect on one day.
+    rng = random.Random(2)
+    events = [
+        (f"E{rng.randrange(20)}", rng.choice(["g9 ", "G10", None]), day(rng.randrange(6)), "", rng.choice(["new", " NEW", "RESIGNED", None]), None)
+        for _ in range(110)]
+    careers: dict = defaultdict(lambda: defaultdict(set))
+    for emp, grade, effective, _, status, _ in events:
+        if grade and status:
+            careers[emp][effective].add(f"{status.strip().upper()}:{grade.strip().upper()}")
+    followers = Counter()
+    for days in careers.values():
+        found = {()}
+        for _, items in sorted(days.items()):
+            found |= {(*sequence, item) for sequence in found for item in items}
+        followers.update(found)
+    expected = {(" > ".join(s), len(s), n, n / len(careers)) for s, n in followers.items() if len(s) >= 2 and n >= 0.1 * len(careers)}
+    got = [tuple(r) for r in common_career_sequences(spark.createDataFrame(events, EVENT_SCHEMA), 0.1).collect()]
+    assert set(got) == expected and len(got) == len(expected) > 3
