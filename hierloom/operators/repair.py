@@ -13,9 +13,8 @@ from hierloom.operators.history import sequence_versions, winning_events
 from hierloom.operators.lineage import materialise
 from hierloom.operators.ordering import asc, desc, first_per_group
 from hierloom.operators.records import decode_events
-from hierloom.schema import EVENT_COLUMNS, HISTORY_COLUMNS, OPEN_DATE
+from hierloom.schema import EVENT_COLUMNS, HISTORY_COLUMNS, MAX_ID_LENGTH, OPEN_DATE
 
-MAX_ID_LENGTH = 10
 RUN_EVERY_DAYS = 14
 
 
