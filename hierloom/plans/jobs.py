@@ -8,6 +8,7 @@ tables use a fresh location under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from hierloom.functions import grades
 from hierloom.operators import attrition_risk as risk
 from hierloom.operators import careers
+from hierloom.operators import duplicates
 from hierloom.operators import events as ev
+from hierloom.operators import forecast
 from hierloom.operators import hierarchy as hi
 from hierloom.operators import history as hs
 from hierloom.operators import lines as ln
 from hierloom.operators import records as rc
+from hierloom.operators import reorganisations
 from hierloom.operators import reports as rp
 from hierloom.operators import retention
 from hierloom.operators import workforce as wf
@@ -41,6 +45,8 @@ AS_OF = dt.date(2026, 3, 16)
 ON = dt.date(2026, 1, 1)
 # First of the fortnightly runs.
 FIRST_RUN = dt.date(2025, 4, 15)
+# Monday of the first whole week of postings.
+FIRST_WEEK = dt.date(2025, 4, 7)
 # Most record files that one micro-batch reads, so a backlog comes in steps.
 FILES_PER_BATCH = 1000
 # Default manager whose organisation is listed.
@@ -389,6 +395,19 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve(_history(spark, data_dir), AS_OF)
 
 
+def grade_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount per grade for the next six months, and for the last three to test the method."""
+    return forecast.grade_mix_forecast(_history(spark, data_dir), AS_OF)
+
+
+def reorganisation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorganisations.reorganisation_dates(_history(spark, data_dir), _log(spark, data_dir), FIRST_WEEK)
+
+
+def probable_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicates.probable_duplicate_employees(_history(spark, data_dir), _log(spark, data_dir))
+
+
 def resignation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the resignation classifier on past cutoffs and scores the employees of the run date."""
     return risk.resignation_risk(_history(spark, data_dir), _log(spark, data_dir), AS_OF)
@@ -416,6 +435,13 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(target).select(*HISTORY_COLUMNS)
 
 
+def pseudonymised_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports history and log for outsiders with a vault and a secret of its own."""
+    store = scratch_path(spark, "pseudonyms")
+    return refresh.pseudonymised_export(_history(spark, data_dir), _log(spark, data_dir), f"{store}/vault", f"{store}/export",
+                                        secrets.token_bytes(32))
+
+
 def seed_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.seed_history_load(_history(spark, data_dir), scratch_path(spark, "seed"))
 

@@ -21,6 +21,7 @@ from hierloom.operators.events import changed_employees_in_ranges, daily_sketche
 from hierloom.operators.history import apply_versions, current_rows, merge_history_as_coded, merge_history_sequenced
 from hierloom.operators.lineage import materialise
 from hierloom.operators.ordering import first_per_group
+from hierloom.operators.pseudonyms import assign_pseudonyms, check_no_real_id, ids_in, pseudonymised
 from hierloom.operators.records import offset_ranges, skipped_events, skipped_records
 from hierloom.operators.repair import missed_changes, repair_history, standardised
 from hierloom.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -245,3 +246,15 @@ def changed_employees_any_range(events: DataFrame, spans: Sequence[int], store:
     """Store one sketch per posting day under ``store``/sketches and answer every range from the sketches alone."""
     daily_sketches(events).write.parquet(f"{store}/sketches")
     return changed_employees_in_ranges(events.sparkSession.read.parquet(f"{store}/sketches"), spans)
+
+
+def pseudonymised_export(history: DataFrame, events: DataFrame, vault: str, target: str, secret: bytes) -> DataFrame:
+    """Publish the history and the change log with pseudonyms under ``target`` and read the history back.
+
+    ``vault`` holds the ids with their pseudonyms; keep it from those who get the
+    export.  A later export with the same vault gives known ids the same pseudonyms.
+    """
+    given = materialise(assign_pseudonyms(ids_in(history, events), vault, secret))
+    for name, table in (("change_log", events), ("org_history", history)):
+        snapshots.publish(pseudonymised(table, given), f"{target}/{name}", check=lambda written: check_no_real_id(written, given))
+    return snapshots.read_published(history.sparkSession, f"{target}/org_history", HISTORY_SCHEMA)
