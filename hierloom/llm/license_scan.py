@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hierloom.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, TITLED_TEXTS
 
-# Spellings that a licence text may use for the same word or phrase, applied in this order to normalised lines.
+# Spellings that a licence text may use for the same word or phrase, applied in this order to plain text.
 SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
@@ -25,29 +25,33 @@ SPELLINGS = {
 }
 # Where the terms end; instructions for applying the licence may follow or be left out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
-COPYRIGHT_LINE = r"(?i)^\W*(copyright\s*(\(c\)|©|:|\d{4}|\[yyyy\])|\(c\)|©|all rights reserved)"
+COPYRIGHT_LINE = r"(?i)^\W*(copyright\s*(\(c\)|©|:|\d{4}|\[yyyy\])|\(c\)\s*\d{4}|©|all rights reserved)"
 # What a notice says before the licence's name.
 GRANT = r"^(this (work|software|file|program|project|document|code) is )?(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?"
 
 
-def normalised_lines(text: Column) -> Column:
+# A number before an item of a list: at the start of the text or after the end of a sentence or clause.
+LIST_NUMBER = r"(^|[:;.]\s)\s*\(?\d{1,2}[.)](?=\s)"
+
+
+def plain_lines(text: Column) -> Column:
     """A text's lines in lower case, with single spaces for all that is no letter or digit.
 
-    Copyright lines and blank lines fall away, equivalent spellings become one, and a
-    grant ("Released under the ...") becomes "under".
+    Copyright lines, blank lines and the numbers of list items fall away.
     """
+    unnumbered = F.regexp_replace(text, LIST_NUMBER, "$1")
+    lines = F.filter(F.split(unnumbered, "\n"), lambda line: ~line.rlike(COPYRIGHT_LINE) & line.rlike(r"[\p{L}\p{N}]"))
+    return F.transform(lines, lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
 
-    def respelled(line: Column) -> Column:
-        common = line
-        for spelling, word in SPELLINGS.items():
-            end = r"(?=\d)" if spelling.endswith(" ") else r"(?!\p{L})"
-            common = F.regexp_replace(common, rf"\b{spelling}{end}", word)
-        # Few lines hold any of the spellings or a grant; the others are done.
-        return F.when(line.rlike("|".join([*SPELLINGS, " under "])), F.regexp_replace(common, GRANT, "under ")).otherwise(line)
 
-    lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(COPYRIGHT_LINE) & line.rlike(r"[\p{L}\p{N}]"))
-    plain = F.transform(lines, lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
-    return F.transform(plain, respelled)
+def respelled(plain: Column) -> Column:
+    """A plain line or text with one spelling for equivalent ones, and "under" for a grant ("released under the ...")."""
+    patterns = {rf"\b{spelling}" + (r"(?=\d)" if spelling.endswith(" ") else r"(?!\p{L})"): word for spelling, word in SPELLINGS.items()}
+    common = plain
+    for pattern, word in patterns.items():
+        common = F.regexp_replace(common, pattern, word)
+    # Few texts hold any of the spellings; the others are done.
+    return F.regexp_replace(F.when(plain.rlike("|".join(patterns)), common).otherwise(plain), GRANT, "under ")
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -59,7 +63,7 @@ def known_digests(spark: SparkSession) -> DataFrame:
     terms = [(name, text.partition(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in TITLED_TEXTS.items() if END_OF_TERMS in text]
     known = [*LICENSE_TEXTS.items(), *titled, *TITLED_TEXTS.items(), *terms, *notices]
     texts = spark.createDataFrame(known, "license string, text string")
-    return texts.select(_digest(F.array_join(normalised_lines(F.col("text")), " ")).alias("digest"), "license").distinct()
+    return texts.select(_digest(respelled(F.array_join(plain_lines(F.col("text")), " "))).alias("digest"), "license").distinct()
 
 
 def _digest(text: Column) -> Column:
@@ -73,10 +77,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     a single line is.  Each finding is listed once per doc_id; documents without one,
     and NULL or empty texts, are not listed.
     """
-    lines = docs.select("doc_id", normalised_lines(F.col("text")).alias("lines"))
-    whole = F.struct(_digest(F.array_join("lines", " ")).alias("digest"), F.lit(True).alias("whole_text"))
+    lines = docs.select("doc_id", plain_lines(F.col("text")).alias("lines")).select("doc_id", "lines", F.array_join("lines", " ").alias("joined"))
+    # Spellings of several words may stand across a line break, so the whole text is respelled after joining.
+    whole = F.struct(_digest(respelled(F.col("joined"))).alias("digest"), F.lit(True).alias("whole_text"))
     single = F.transform(
-        F.array_distinct("lines"), lambda line: F.struct(_digest(line).alias("digest"), F.lit(False).alias("whole_text"))
+        F.array_distinct("lines"), lambda line: F.struct(_digest(respelled(line)).alias("digest"), F.lit(False).alias("whole_text"))
     )
     units = lines.select("doc_id", F.explode(F.concat(F.array(whole), single)).alias("unit")).select("doc_id", "unit.*")
     found = units.join(F.broadcast(known_digests(docs.sparkSession)), "digest")

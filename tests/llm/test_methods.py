@@ -1,5 +1,7 @@
 """What each method adds: held-out accuracy, slots, ledgers, runs, budgets."""
 
+import re
+import textwrap
 import time
 
 import numpy as np
@@ -135,6 +137,21 @@ def test_titled_license_files(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(files)}
 
 
+def test_license_texts_at_any_width(spark):
+    copies = []
+    for name, text in {**LICENSE_TEXTS, **TITLED_TEXTS}.items():
+        for width in range(50, 111, 6):
+            # A copyright line stays a line of its own.
+            parts = [part if "Copyright (C)" in part else textwrap.fill(part, width) for part in text.split("\n\n")]
+            copies.append((name, "\n\n".join(parts)))
+    for marker in ("*", "-", "(1)", "1)"):
+        copies += [(name, re.sub(r"(?m)^\d\.", marker, LICENSE_TEXTS[name])) for name in ("BSD-2-Clause", "BSD-3-Clause")]
+    docs = spark.createDataFrame(list(enumerate(text for _, text in copies)), "doc_id long, text string")
+    found = {(row["doc_id"], row["license"]) for row in license_scan.find_licenses(docs).where("whole_text").collect()}
+    missed = set(enumerate(name for name, _ in copies)) - found
+    assert not missed
+
+
 def test_long_license_texts(spark):
     files = [(name, text.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 Someone")) for name, text in TITLED_TEXTS.items()]
     assert {name for name, _ in files} == {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
