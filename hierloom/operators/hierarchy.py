@@ -11,6 +11,8 @@ supervisor ids (ids near the root are named by most walks).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,22 @@ def _contains(path, value):
     return F.coalesce(F.array_contains(path, value), F.lit(False))
 
 
+def lookups_by_level(rows: DataFrame, named: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Iterator[DataFrame]:
+    """What every next level of an upward walk has to be joined with, from materialised ``rows`` with _up and _up_next.
+
+    Walks begin at the ids in ``named`` (_up).  From one level to the next, only ids that
+    the rows before name as supervisors are left, so the rows soon are few enough to be
+    broadcast, and walks that meet under one head are never gathered in one task.
+    """
+    named = named.unionByName(rows.select(F.col("_up_next").alias("_up")))
+    while rows.count() > broadcast_rows:
+        rows = _materialise(rows.join(_sized(_materialise(named.distinct()), broadcast_rows), "_up", "left_semi"))
+        yield _sized(rows, broadcast_rows)
+        named = rows.select(F.col("_up_next").alias("_up"))
+    while True:
+        yield F.broadcast(rows)
+
+
 def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every upward step from each current row through current supervisors.
 
@@ -36,7 +54,7 @@ def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAS
     rows = current_rows(history)
     edges = _materialise(rows.where(F.col("emp").isNotNull()).select(
         F.col("emp").alias("_up"), F.col("suprvsr").alias("_up_next")))
-    lookup = _sized(edges, broadcast_rows)
+    lookups = lookups_by_level(edges, rows.select(F.col("suprvsr").alias("_up")), broadcast_rows)
     frontier = _materialise(rows.select(
         F.col("emp").alias("descendant"),
         F.col("emp").alias("ancestor"),
@@ -49,7 +67,7 @@ def hierarchy_closure(history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAS
     while True:
         step = (
             frontier.where(~F.col("cycle") & F.col("_next").isNotNull())
-            .join(lookup, F.col("_next") == F.col("_up"), "inner")
+            .join(next(lookups), F.col("_next") == F.col("_up"), "inner")
             .select(
                 "descendant",
                 F.col("_up").alias("ancestor"),

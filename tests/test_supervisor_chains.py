@@ -67,3 +67,12 @@ def test_long_line_with_loop_at_the_top(spark):
     got = {(r["emp"], r["suprvsr"], tuple(r["chain"])) for r in hi.supervisor_chains(history).collect()}
     assert got == brute_force_chains(line)
     assert len(dict((e, c) for e, _, c in got)["L0"]) == 40
+
+
+def test_closure_is_the_same_without_broadcasts(spark, monkeypatch):
+    history = spark.createDataFrame(random_history(2), HISTORY_SCHEMA)
+    looked_up = []
+    narrowed = hi.lookups_by_level
+    monkeypatch.setattr(hi, "lookups_by_level", lambda *args: (looked_up.append(1) or x for x in narrowed(*args)))
+    closures = [sorted(map(str, hi.hierarchy_closure(history, rows).collect())) for rows in (0, 1_000_000)]
+    assert closures[0] == closures[1] and closures[0] and looked_up
