@@ -14,12 +14,19 @@ from hierloom.operators.ordering import asc, first_per_group
 from hierloom.schema import OPEN_DATE
 
 VERSION = ["emp", "grade", "rpt_st_dt", "rpt_end_dt", "suprvsr"]
+# Longer than any text.
+MAX_TEXT = 2**31 - 1
 
 
 def _day(value: str | dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
+def _id() -> Column:
+    """The emp as a key that is never NULL: '' stands for NULL, other ids follow a mark."""
+    return F.coalesce(F.concat(F.lit("="), F.col("emp")), F.lit("")).alias("id")
+
+
 def known_versions(history: DataFrame, events: DataFrame) -> DataFrame:
     """Every version that the sequenced merge of ``events`` ever gave, and from which to which day it did.
 
@@ -31,54 +38,69 @@ def known_versions(history: DataFrame, events: DataFrame) -> DataFrame:
     """
     usable = events.where(F.col("emp").isNotNull() & F.col("effective_dt").isNotNull() & F.col("posted_dt").isNotNull())
     winners = first_per_group(usable, ["emp", "effective_dt", "posted_dt"], [asc("status"), asc("suprvsr"), asc("grade")])
-    replaced = F.lead("posted_dt").over(Window.partitionBy("emp", "effective_dt").orderBy("posted_dt"))
     recorded = winners.select(
-        "emp", "grade", F.col("effective_dt").alias("rpt_st_dt"), version_end(F.col("status"), F.col("effective_dt")).alias("rpt_end_dt"),
-        "suprvsr", F.col("posted_dt").alias("lo"), F.coalesce(F.date_sub(replaced, 1), _day(OPEN_DATE)).alias("hi"))
-    first_event = recorded.groupBy(F.col("emp").alias("_emp"), F.col("rpt_st_dt").alias("_st")).agg(F.min("lo").alias("_first"))
-    opening = history.select(*VERSION).distinct()
-    stored = opening.join(first_event, (F.col("emp") == F.col("_emp")) & (F.col("rpt_st_dt") == F.col("_st")), "left").select(
-        *VERSION, _day(FIRST_DAY).alias("lo"), F.coalesce(F.date_sub("_first", 1), _day(OPEN_DATE)).alias("hi"))
-    versions = stored.unionByName(recorded)
-
+        _id(), "grade", F.col("effective_dt").alias("rpt_st_dt"), version_end(F.col("status"), F.col("effective_dt")).alias("rpt_end_dt"),
+        "suprvsr", F.col("posted_dt").alias("lo"))
+    opening = history.select(*VERSION).distinct().select(_id(), *VERSION[1:], _day(FIRST_DAY).alias("lo"))
+    # One shuffle by employee and start serves every step from here to the joined runs.
+    versions = opening.unionByName(recorded).repartition("id", "rpt_st_dt")
+    later = Window.partitionBy("id", "rpt_st_dt").orderBy(F.unix_date("lo")).rangeBetween(1, Window.unboundedFollowing)
+    versions = versions.withColumn("hi", F.coalesce(F.date_sub(F.min("lo").over(later), 1), _day(OPEN_DATE)))
+
+    starts = history.select(_id(), F.col("rpt_st_dt").alias("st"), _day(FIRST_DAY).alias("known")).unionByName(
+        usable.select(_id(), F.col("effective_dt").alias("st"), F.col("posted_dt").alias("known")))
+    nexts = _next_starts(starts).select(F.col("id").alias("_id"), *[F.col(c).alias(f"_{c}") for c in ("st", "next", "lo", "hi")])
     cut = versions.join(
-        _next_starts(versions),
-        F.col("emp").eqNullSafe(F.col("_emp")) & (F.col("rpt_st_dt") == F.col("_st")) & (F.col("_lo") <= F.col("hi")) & (F.col("_hi") >= F.col("lo")),
+        nexts, (F.col("id") == F.col("_id")) & (F.col("rpt_st_dt") == F.col("_st")) & (F.col("_lo") <= F.col("hi")) & (F.col("_hi") >= F.col("lo")),
         "left",
     ).select(
-        "emp", "grade", "rpt_st_dt",
+        "id", "grade", "rpt_st_dt",
         # least skips the NULL of a version that nothing follows, but a missing end stays missing in a row without a start.
         F.when(F.col("rpt_st_dt").isNull(), F.col("rpt_end_dt")).otherwise(F.least("rpt_end_dt", F.date_sub("_next", 1))).alias("rpt_end_dt"),
         "suprvsr", F.greatest("lo", "_lo").alias("lo"), F.least("hi", "_hi").alias("hi"))
-    return _joined_runs(cut.distinct())
-
-
-def _next_starts(versions: DataFrame) -> DataFrame:
-    """(_emp, _st, _next, _lo, _hi): the employee's next start after each start, by the days on which it was the next known one."""
-    starts = versions.where(F.col("rpt_st_dt").isNotNull()).groupBy(F.col("emp").alias("_emp"), F.col("rpt_st_dt").alias("_st")).agg(
-        F.min("lo").alias("_known"))
-    later = starts.select(F.col("_emp").alias("_e"), F.col("_st").alias("_next"), F.col("_known").alias("_lo"))
-    pairs = starts.join(later, F.col("_emp").eqNullSafe(F.col("_e")) & (F.col("_next") > F.col("_st")))
-    nearer = Window.partitionBy("_emp", "_st").orderBy("_next").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = pairs.withColumn("_nearer", F.min("_lo").over(nearer)).where(F.col("_nearer").isNull() | (F.col("_lo") < F.col("_nearer")))
-    known = pairs.select("_emp", "_st", "_next", "_lo", F.coalesce(F.date_sub("_nearer", 1), _day(OPEN_DATE)).alias("_hi"))
-    # Before any later start was known, nothing followed.
-    last = starts.join(pairs.groupBy(F.col("_emp").alias("_e"), F.col("_st").alias("_s")).agg(F.min("_lo").alias("_first")),
-                       F.col("_emp").eqNullSafe(F.col("_e")) & (F.col("_st") == F.col("_s")), "left")
-    last = last.where(F.col("_first").isNull() | (F.col("_first") > _day(FIRST_DAY))).select(
-        "_emp", "_st", F.lit(None).cast("date").alias("_next"), _day(FIRST_DAY).alias("_lo"),
-        F.coalesce(F.date_sub("_first", 1), _day(OPEN_DATE)).alias("_hi"))
-    return known.unionByName(last)
+    return _joined_runs(cut)
+
+
+def _next_starts(starts: DataFrame) -> DataFrame:
+    """(id, st, next, lo, hi): the employee's next start after each start, by the days on which it was the next known one.
+
+    ``starts`` has id, st and a day on which the start was known.  An employee has at most
+    one start per calendar day, so they fit in one row; a later start counts from the day
+    it is known until a nearer one is.
+    """
+    first = starts.where(F.col("st").isNotNull()).groupBy("id", "st").agg(F.min("known").alias("known"))
+    every = first.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("st", "known"))).alias("starts"))
+
+    def until(nearer: Column) -> Column:
+        return F.coalesce(F.date_sub(nearer, 1), _day(OPEN_DATE)).alias("hi")
+
+    def add(state: Column, start: Column) -> Column:
+        found = F.struct(start["st"].alias("next"), start["known"].alias("lo"), until(state["nearer"]))
+        return F.when(state["nearer"].isNull() | (start["known"] < state["nearer"]), F.struct(
+            start["known"].alias("nearer"), F.array_append(state["found"], found).alias("found"))).otherwise(state)
+
+    def finish(state: Column) -> Column:
+        # Before any later start was known, nothing followed.
+        none = F.array(F.struct(F.lit(None).cast("date").alias("next"), _day(FIRST_DAY).alias("lo"), until(state["nearer"])))
+        return F.when(state["nearer"] <= _day(FIRST_DAY), state["found"]).otherwise(F.concat(state["found"], none))
+
+    nothing = F.struct(F.lit(None).cast("date").alias("nearer"), F.array().cast("array<struct<next:date,lo:date,hi:date>>").alias("found"))
+    followed = F.transform("starts", lambda start, i: F.struct(
+        start["st"].alias("st"), F.aggregate(F.slice("starts", i + 2, F.size("starts")), nothing, add, finish).alias("nexts")))
+    return every.select("id", F.explode(followed).alias("start")).select("id", "start.st", F.explode("start.nexts").alias("n")).select(
+        "id", "st", "n.next", "n.lo", "n.hi")
 
 
 def _joined_runs(pieces: DataFrame) -> DataFrame:
     """One row per version and unbroken run of days from its pieces, which may touch or overlap."""
-    in_order = Window.partitionBy(*VERSION).orderBy("lo", "hi")
+    version = ["id", *VERSION[1:]]
+    in_order = Window.partitionBy(*version).orderBy("lo", "hi")
     reached = F.max("hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new_run = F.coalesce(F.datediff("lo", reached) > 1, F.lit(True)).cast("int")
     numbered = pieces.withColumn("_new", new_run).withColumn("_run", F.sum("_new").over(in_order))
-    return numbered.groupBy(*VERSION, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("known_to")).select(
-        *VERSION, F.when(F.col("lo") > _day(FIRST_DAY), F.col("lo")).alias("known_from"), "known_to")
+    emp = F.when(F.col("id") != "", F.substring("id", 2, MAX_TEXT)).alias("emp")
+    return numbered.groupBy(*version, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("known_to")).select(
+        emp, *VERSION[1:], F.when(F.col("lo") > _day(FIRST_DAY), F.col("lo")).alias("known_from"), "known_to")
 
 
 def versions_known_on(known: DataFrame, known_on: dt.date, valid_on: dt.date) -> DataFrame:

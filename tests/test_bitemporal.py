@@ -96,3 +96,10 @@ def test_common_managers_match_daily_walk(spark, seed):
             last[emp] = new
     found = [tuple(r) for r in lines.common_manager_of_moves(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()]
     assert set(found) == expected and len(found) == len(expected) > 0
+
+
+def test_versions_are_shuffled_by_employee_and_start_once(spark, capsys):
+    history = spark.createDataFrame(random_history(0), HISTORY_SCHEMA)
+    bitemporal.known_versions(history, spark.createDataFrame(random_events(0), EVENT_SCHEMA)).explain()
+    # Two to drop repeated rows, one for the versions, two to find the next starts, one to bring these to the versions.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 6
