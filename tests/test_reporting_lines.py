@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hierloom.operators import lines
+from hierloom.operators import hierarchy, lines
 from hierloom.operators.careers import common_career_sequences
 from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA
 
@@ -159,3 +159,14 @@ def test_common_career_sequences(spark):
     expected = {(" > ".join(s), len(s), n, n / len(careers)) for s, n in followers.items() if len(s) >= 2 and n >= 0.1 * len(careers)}
     got = [tuple(r) for r in common_career_sequences(spark.createDataFrame(events, EVENT_SCHEMA), 0.1).collect()]
     assert set(got) == expected and len(got) == len(expected) > 3
+
+
+def test_lines_look_up_fewer_ids_on_every_level(spark):
+    # A made-up organisation: one head, three managers, nine others.
+    bosses = [("0", None), *((str(i), str((i - 1) // 3)) for i in range(1, 13))]
+    periods = spark.createDataFrame([(emp, day(0), OPEN, True, boss) for emp, boss in bosses], "id string, lo date, hi date, employed boolean, sup string")
+    above = periods.selectExpr("id _up", "sup _up_next")
+    levels = hierarchy.lookups_by_level(above, above.selectExpr("_up_next _up"), 0)
+    assert [next(levels).count() for _ in range(4)] == [4, 1, 0, 0]
+    chains = {r.emp: r.chain for r in lines.lines_over_time(periods, broadcast_rows=0).collect()}
+    assert len(chains) == 13 and chains["12"] == ["3", "0"] and chains["0"] == []
