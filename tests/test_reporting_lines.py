@@ -170,3 +170,18 @@ def test_lines_look_up_fewer_ids_on_every_level(spark):
     assert [next(levels).count() for _ in range(4)] == [4, 1, 0, 0]
     chains = {r.emp: r.chain for r in lines.lines_over_time(periods, broadcast_rows=0).collect()}
     assert len(chains) == 13 and chains["12"] == ["3", "0"] and chains["0"] == []
+
+
+def test_common_managers_without_broadcasts(spark, monkeypatch):
+    history = spark.createDataFrame(random_history(1), HISTORY_SCHEMA)
+    expected = sorted(lines.common_manager_of_moves(history).collect(), key=str)
+    counts = []
+
+    def shuffled(rows, named, _):
+        for lookup in hierarchy.lookups_by_level(rows, named, 0):
+            counts.append(lookup.count())
+            yield lookup
+
+    monkeypatch.setattr(lines, "lookups_by_level", shuffled)
+    assert sorted(lines.common_manager_of_moves(history).collect(), key=str) == expected and expected
+    assert counts and counts == sorted(counts, reverse=True)
