@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hierloom.operators import events as ev
+from hierloom.operators import history as hs
 from hierloom.operators import reports as rp
 from hierloom.operators import workforce as wf
 from hierloom.operators.history import merge_history_sequenced
 from hierloom.plans import jobs, refresh
-from hierloom.schema import HISTORY_SCHEMA, OPEN_DATE
+from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA, OPEN_DATE
 from hierloom.sources import tables
 from tests.compare import normalise
 
@@ -51,6 +52,23 @@ def test_backfill_merges_each_run_onto_the_last(spark, small, tmp_path):
             assert rows(stored.select(*report.columns)) == rows(report), name
 
 
+def test_backfill_puts_only_changed_employees_in_sequence_again(spark, tmp_path, monkeypatch):
+    """The second run re-orders the versions of the one employee it changes; the rest of the history passes as it is."""
+    day = dt.date(2026, 3, 2)
+    history = spark.createDataFrame(
+        [(f"E{i}", "G9", dt.date(2025, 1, 1), OPEN_DATE, "E1", "E1") for i in range(9)] + [(None, None, None, None, None, None)], HISTORY_SCHEMA)
+    log = spark.createDataFrame([
+        ("E3", "G10", dt.date(2026, 2, 25), "E2", "ROLE_CHANGE", dt.date(2026, 2, 25)),
+        ("E4", "G10", dt.date(2026, 3, 10), "E2", "ROLE_CHANGE", dt.date(2026, 3, 10))], EVENT_SCHEMA)
+    sequenced = []
+    plain = hs.sequence_versions
+    monkeypatch.setattr(hs, "sequence_versions", lambda versions: sequenced.append(versions.count()) or plain(versions))
+    refresh.biweekly_backfill(history, log, day, day + dt.timedelta(days=14), str(tmp_path))
+    assert sequenced == [11, 2]
+    expected = merge_history_sequenced(merge_history_sequenced(history, log, day), log, day + dt.timedelta(days=14))
+    assert rows(spark.read.schema(HISTORY_SCHEMA).parquet(f"{tmp_path}/history/v=1")) == rows(expected)
+
+
 def test_preview_shows_the_top_of_each_report(small):
     history, _ = small
     shown = refresh.preview_reports(history, jobs.AS_OF).collect()
