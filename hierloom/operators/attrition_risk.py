@@ -6,31 +6,33 @@ use only what was known on the cutoff -- the valid version, earlier versions
 and change events posted before the cutoff -- and the label says whether a
 resignation event takes effect within ``horizon`` days after it.
 
-Every table is keyed by (emp, cutoff).  Rows reach their cutoffs by exploding
-the short, bounded list of cutoffs an interval covers (a version's validity,
-an event's look-back reach), never by a cross join; then each feature is one
-partially aggregated groupBy, so an employee with a third of all events is
-combined on the map side before any shuffle.  The model is Spark ML's
-logistic regression on standardised features, fitted on every example whose
-label is fully known by the run date and weighted to balance the classes.
+There are many more examples than employees, so examples are never shuffled
+or stored.  What they rest on is gathered once into one row per employee, with
+equal versions and equal events counted before, so that an employee with a
+third of all events still gives a short row.  Each pass of the fit makes the
+examples of every cutoff anew from these rows.  The model is a logistic
+regression on standardised features, fitted on every example whose label is
+fully known by the run date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.functions.grades import grade_ordinal
+from hierloom.operators import risk_features as rf
 from hierloom.operators.events import is_resignation
 from hierloom.operators.lineage import materialise
+from hierloom.operators.logistic import LogisticModel, fit_logistic, probability
+from hierloom.session import scratch_path
 
 # Days after a cutoff in which a resignation makes the example positive.
 HORIZON_DAYS = 30
@@ -58,6 +60,12 @@ class Cutoffs:
     def last(self) -> dt.date:
         return self.first + dt.timedelta(days=self.stride * (self.count - 1))
 
+    @property
+    def days(self) -> range:
+        """The cutoffs as days since 1970-01-01."""
+        first = (self.first - dt.date(1970, 1, 1)).days
+        return range(first, first + self.stride * self.count, self.stride)
+
 
 def training_cutoffs(first_posting: dt.date, as_of: dt.date, stride: int = STRIDE_DAYS,
                      horizon: int = HORIZON_DAYS, lookback: int = LOOKBACK_DAYS) -> Cutoffs:
@@ -82,98 +90,81 @@ def _cutoffs_within(lo: Column, hi: Column, cutoffs: Cutoffs) -> Column:
     return F.transform(F.coalesce(ks, F.array().cast("array<int>")), lambda k: F.date_add(base, k * stride))
 
 
-def _per_cutoff(df: DataFrame, lo: Column, hi: Column, cutoffs: Cutoffs, *cols: Column) -> DataFrame:
-    return df.select(*cols, F.explode(_cutoffs_within(lo, hi, cutoffs)).alias("cutoff"))
-
-
-def example_features(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
-                     lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row per (emp, cutoff) with a version valid on the cutoff, and its features."""
-    st, end = F.col("rpt_st_dt"), F.col("rpt_end_dt")
-    versions = history.where(F.col("emp").isNotNull())
-    valid = _per_cutoff(versions, st, end, cutoffs, "emp", "grade", "rpt_st_dt", "suprvsr")
-    population = valid.groupBy("emp", "cutoff").agg(
-        F.max(F.struct("rpt_st_dt", "grade")).getField("grade").alias("grade"),
-        F.max("rpt_st_dt").alias("_role_start"),
-        F.count(F.lit(1)).alias("open_versions"),
-    )
-    reports = valid.where(F.col("suprvsr").isNotNull() & (F.col("suprvsr") != F.col("emp"))).groupBy(
-        F.col("suprvsr").alias("emp"), "cutoff").agg(F.countDistinct("emp").alias("direct_reports"))
-    so_far = _per_cutoff(versions, st, F.lit(cutoffs.last), cutoffs, "emp", "rpt_st_dt").groupBy("emp", "cutoff").agg(
-        F.count(F.lit(1)).alias("versions_so_far"), F.min("rpt_st_dt").alias("_first_start"))
-
-    events = log.where(F.col("emp").isNotNull() & F.col("posted_dt").isNotNull())
-    status = F.upper(F.trim(F.col("status")))
-    posted = F.col("posted_dt")
-    recent = _per_cutoff(
-        events, F.date_add(posted, 1), F.date_add(posted, lookback), cutoffs, "emp", "posted_dt",
-        status.alias("_status"),
-    ).groupBy("emp", "cutoff").agg(
-        F.count(F.lit(1)).alias("events_recent"),
-        F.count_if(F.col("_status") == "SUPERVISOR_CHANGE").alias("supervisor_changes"),
-        F.count_if(F.col("_status") == "ROLE_CHANGE").alias("role_changes"),
-        F.count_if(F.col("_status") == "TRANSFER").alias("transfers"),
-        F.max("posted_dt").alias("_last_posted"),
-    )
-    resignations = events.where(is_resignation(F.col("status")) & F.col("effective_dt").isNotNull())
-    notice = _per_cutoff(
-        resignations, F.date_add(posted, 1), F.date_sub(F.col("effective_dt"), 1), cutoffs, "emp",
-    ).groupBy("emp", "cutoff").agg(F.lit(1.0).alias("notice_given"))
-
-    joined = (
-        population.join(reports, ["emp", "cutoff"], "left")
-        .join(so_far, ["emp", "cutoff"], "left")
-        .join(recent, ["emp", "cutoff"], "left")
-        .join(notice, ["emp", "cutoff"], "left")
-    )
-    days_since = F.datediff("cutoff", "_last_posted")
-    return joined.select(
-        "emp", "cutoff", "grade",
-        F.coalesce(grade_ordinal("grade"), F.lit(0)).cast("double").alias("grade_no"),
-        grade_ordinal("grade").isNull().cast("double").alias("unlisted_grade"),
-        F.datediff("cutoff", "_first_start").cast("double").alias("tenure_days"),
-        F.datediff("cutoff", "_role_start").cast("double").alias("days_in_role"),
-        F.coalesce("versions_so_far", F.lit(0)).cast("double").alias("versions_so_far"),
-        F.col("open_versions").cast("double").alias("open_versions"),
-        F.coalesce("direct_reports", F.lit(0)).cast("double").alias("direct_reports"),
-        F.coalesce("events_recent", F.lit(0)).cast("double").alias("events_recent"),
-        F.coalesce("supervisor_changes", F.lit(0)).cast("double").alias("supervisor_changes"),
-        F.coalesce("role_changes", F.lit(0)).cast("double").alias("role_changes"),
-        F.coalesce("transfers", F.lit(0)).cast("double").alias("transfers"),
-        F.coalesce(days_since, F.lit(lookback + 1)).cast("double").alias("days_since_event"),
-        F.coalesce("notice_given", F.lit(0.0)).alias("notice_given"),
-    )
-
-
-def resignation_labels(log: DataFrame, cutoffs: Cutoffs, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """(emp, cutoff, label=1.0) where a resignation takes effect 1 to ``horizon`` days after the cutoff."""
-    eff = F.col("effective_dt")
-    quits = log.where(F.col("emp").isNotNull() & is_resignation(F.col("status")) & eff.isNotNull())
-    return _per_cutoff(quits, F.date_sub(eff, horizon), F.date_sub(eff, 1), cutoffs, "emp").groupBy(
-        "emp", "cutoff").agg(F.lit(1.0).alias("label"))
+def employee_records(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
+                     lookback: int = LOOKBACK_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """One row per employee with a dated version: all that the examples of ``cutoffs`` rest on, as short lists."""
+    def day(name: str, missing: int) -> Column:
+        return F.coalesce(F.unix_date(name), F.lit(missing))
+
+    dated = history.where(F.col("emp").isNotNull() & (F.col("rpt_st_dt") <= F.lit(cutoffs.last)))
+    versions = dated.groupBy("emp", "grade", "rpt_st_dt", "rpt_end_dt").agg(F.count(F.lit(1)).alias("copies")).select("emp", F.struct(
+        F.unix_date("rpt_st_dt").alias("start"), "grade", F.coalesce(grade_ordinal("grade"), F.lit(0)).alias("grade_no"),
+        day("rpt_end_dt", rf.LONG_OVER).alias("end"), "copies").alias("version"))
+
+    status, posted, effective = F.upper(F.trim("status")), F.col("posted_dt"), F.col("effective_dt")
+    kind = F.when(is_resignation(F.col("status")), rf.RESIGNATION).when(status == "SUPERVISOR_CHANGE", rf.SUPERVISOR_CHANGE).when(
+        status == "ROLE_CHANGE", rf.ROLE_CHANGE).when(status == "TRANSFER", rf.TRANSFER).otherwise(0)
+    resigns = is_resignation(F.col("status")) & (effective > F.lit(cutoffs.first))
+    seen = posted.between(F.lit(cutoffs.first - dt.timedelta(days=lookback)), F.lit(cutoffs.last))
+    used = log.where(F.col("emp").isNotNull() & (seen | resigns)).select(
+        "emp", day("posted_dt", rf.NEVER_BEGUN).alias("posted"), kind.alias("kind"),
+        F.when(resigns, F.unix_date(effective)).otherwise(rf.LONG_OVER).alias("effective"))
+    events = used.groupBy("emp", "posted", "kind", "effective").agg(F.count(F.lit(1)).alias("copies")).select(
+        "emp", F.struct("posted", "kind", "effective", "copies").alias("event"))
+
+    lists = versions.unionByName(events, allowMissingColumns=True).unionByName(_reports(dated, cutoffs), allowMissingColumns=True)
+    return lists.groupBy("emp").agg(
+        F.sort_array(F.collect_list("version")).alias("versions"), F.sort_array(F.collect_list("event")).alias("events"),
+        F.collect_list("report").alias("reports")).where(F.size("versions") > 0)
+
+
+def _reports(versions: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """(emp, report): how many different people reported to each supervisor from one cutoff to another."""
+    covered = versions.where(F.col("suprvsr") != F.col("emp")).select(
+        "emp", "suprvsr", _cutoffs_within(F.col("rpt_st_dt"), F.col("rpt_end_dt"), cutoffs).alias("days")).where(F.size("days") > 0)
+    spans = covered.groupBy("emp", "suprvsr").agg(
+        F.collect_set(F.struct(F.element_at("days", 1).alias("since"), F.element_at("days", -1).alias("until"))).alias("spans"))
+    # Spans of one person may overlap; each cutoff in them counts once.
+    days = F.array_distinct(F.flatten(F.transform("spans", lambda s: _cutoffs_within(s["since"], s["until"], cutoffs))))
+    single = F.transform(days, lambda d: F.struct(d.alias("since"), d.alias("until")))
+    apart = spans.select("suprvsr", F.explode(F.when(F.size("spans") == 1, F.col("spans")).otherwise(single)).alias("span"))
+    return apart.groupBy("suprvsr", "span").agg(F.count(F.lit(1)).alias("people")).select(F.col("suprvsr").alias("emp"), F.struct(
+        F.unix_date("span.since").alias("since"), F.unix_date("span.until").alias("until"), "people").alias("report"))
+
+
+def examples_of(employees: DataFrame, cutoffs: Cutoffs, lookback: int = LOOKBACK_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """One row per (emp, cutoff) with a version valid on the cutoff, its features and its label, from ``employee_records``."""
+    days = cutoffs.days
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            emps, grades = batch.column("emp"), batch.column("versions").flatten().field("grade")
+            for found in rf.examples(batch, days, lookback, horizon):
+                yield pa.RecordBatch.from_arrays([
+                    emps.take(pa.array(found.rows)), pa.array(np.full(len(found.rows), found.day, "int32")).cast(pa.date32()),
+                    grades.take(pa.array(found.versions)), *map(pa.array, np.ascontiguousarray(found.features.T)),
+                    pa.array(found.resigned.astype("float64"))], names=["emp", "cutoff", "grade", *FEATURES, "label"])
+
+    numbers = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
+    return employees.mapInArrow(rows, f"emp string, cutoff date, grade string, {numbers}")
 
 
 def labelled_examples(history: DataFrame, log: DataFrame, cutoffs: Cutoffs,
                       horizon: int = HORIZON_DAYS) -> DataFrame:
-    features = example_features(history, log, cutoffs)
-    labels = resignation_labels(log, cutoffs, horizon)
-    return features.join(labels, ["emp", "cutoff"], "left").withColumn(
-        "label", F.coalesce(F.col("label"), F.lit(0.0)))
+    return examples_of(employee_records(history, log, cutoffs), cutoffs, horizon=horizon)
 
 
-def fit_model(examples: DataFrame, max_iter: int = 50) -> PipelineModel:
+def fit_model(history: DataFrame, log: DataFrame, cutoffs: Cutoffs, horizon: int = HORIZON_DAYS) -> LogisticModel:
     """Logistic regression on standardised features; unweighted, so its scores are probabilities."""
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label",
-                           maxIter=max_iter, regParam=0.001),
-    ])
-    return pipeline.fit(examples)
+    spark, days = history.sparkSession, cutoffs.days
+    path = scratch_path(spark, "risk_employees")
+    employee_records(history, log, cutoffs).write.parquet(path)
 
+    def labelled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for found in rf.examples(batch, days, LOOKBACK_DAYS, horizon):
+            yield found.features, found.resigned
 
-def _probability(scored: DataFrame) -> Column:
-    return vector_to_array(scored["probability"]).getItem(1)
+    return fit_logistic(spark.read.parquet(path), labelled, len(FEATURES))
 
 
 def _holdout_split(as_of: dt.date, first_posting: dt.date, holdout_cutoffs: int,
@@ -190,11 +181,16 @@ def _holdout_split(as_of: dt.date, first_posting: dt.date, holdout_cutoffs: int,
 
 
 def _auc(scored: DataFrame) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol="label",
                                               metricName="areaUnderROC")
     return evaluator.evaluate(scored)
 
 
+def _scored(model: LogisticModel, history: DataFrame, log: DataFrame, test: Cutoffs, horizon: int) -> DataFrame:
+    """The label and the log odds of every held-out example."""
+    return materialise(labelled_examples(history, log, test, horizon).select("label", model.log_odds(FEATURES).alias("log_odds")))
+
+
 def holdout_auc(history: DataFrame, log: DataFrame, as_of: dt.date, first_posting: dt.date,
                 holdout_cutoffs: int = 4, horizon: int = HORIZON_DAYS) -> float:
     """Area under the ROC curve on the newest cutoffs, with the model fitted on older ones.
@@ -203,8 +199,7 @@ def holdout_auc(history: DataFrame, log: DataFrame, as_of: dt.date, first_postin
     so no training label looks into the held-out period.
     """
     train, test = _holdout_split(as_of, first_posting, holdout_cutoffs, horizon)
-    model = fit_model(materialise(labelled_examples(history, log, train, horizon)))
-    return _auc(model.transform(labelled_examples(history, log, test, horizon)))
+    return _auc(_scored(fit_model(history, log, train, horizon), history, log, test, horizon))
 
 
 def holdout_evaluation(history: DataFrame, log: DataFrame, as_of: dt.date,
@@ -221,27 +216,18 @@ def holdout_evaluation(history: DataFrame, log: DataFrame, as_of: dt.date,
     if first_posting is None:
         raise ValueError("the change log has no posting dates to learn from")
     train, test = _holdout_split(as_of, first_posting, holdout_cutoffs, horizon)
-    train_rows = materialise(labelled_examples(history, log, train, horizon))
-    test_rows = materialise(labelled_examples(history, log, test, horizon))
-    sides = train_rows.select(F.lit(True).alias("_train"), "label").unionByName(
-        test_rows.select(F.lit(False).alias("_train"), "label"))
-    counts = sides.agg(
-        F.count_if(F.col("_train")).cast("bigint").alias("train_examples"),
-        F.sum(F.when(F.col("_train"), F.col("label"))).cast("bigint").alias("train_resignations"),
-        F.count_if(~F.col("_train")).cast("bigint").alias("test_examples"),
-        F.sum(F.when(~F.col("_train"), F.col("label"))).cast("bigint").alias("test_resignations"),
-    ).first()
-    auc = mean_probability = None
-    test_pos = counts["test_resignations"] or 0
-    if 0 < test_pos < counts["test_examples"] and (counts["train_resignations"] or 0) > 0:
-        scored = fit_model(train_rows).transform(test_rows)
+    model = fit_model(history, log, train, horizon)
+    scored = _scored(model, history, log, test, horizon)
+    tested, test_pos, mean_probability = scored.agg(
+        F.count(F.lit(1)), F.count_if(F.col("label") == 1.0), F.avg(probability(F.col("log_odds")))).first()
+    auc = None
+    if 0 < test_pos < tested and model.positives > 0:
         auc = _auc(scored)
-        mean_probability = scored.agg(F.avg(_probability(scored))).first()[0]
-    spark = history.sparkSession
-    return spark.createDataFrame(
-        [(train.first, train.last, test.first, test.last, counts["train_examples"],
-          counts["train_resignations"] or 0, counts["test_examples"], test_pos, auc,
-          mean_probability, test_pos / counts["test_examples"] if counts["test_examples"] else None)],
+    else:
+        mean_probability = None
+    return history.sparkSession.createDataFrame(
+        [(train.first, train.last, test.first, test.last, model.examples, model.positives, tested, test_pos, auc,
+          mean_probability, test_pos / tested if tested else None)],
         "first_train_cutoff date, last_train_cutoff date, first_test_cutoff date, last_test_cutoff date, "
         "train_examples bigint, train_resignations bigint, test_examples bigint, "
         "test_resignations bigint, auc double, mean_probability double, resigned_share double",
@@ -266,14 +252,13 @@ def resignation_risk(history: DataFrame, log: DataFrame, as_of: dt.date,
     cutoffs = training_cutoffs(first_posting, as_of, horizon=horizon)
     if cutoffs.count == 0:
         raise ValueError("the change log is too short for a training cutoff before the run date")
-    model = fit_model(materialise(labelled_examples(history, log, cutoffs, horizon)))
-    current = example_features(history, log, Cutoffs(as_of, 1))
-    scored = model.transform(current)
-    return scored.select(
+    model = fit_model(history, log, cutoffs, horizon)
+    current = labelled_examples(history, log, Cutoffs(as_of, 1), horizon)
+    return current.select(
         "emp", "grade",
         F.col("tenure_days").cast("int").alias("tenure_days"),
         F.col("days_in_role").cast("int").alias("days_in_role"),
         F.col("events_recent").cast("int").alias("events_recent"),
         (F.col("notice_given") == 1.0).alias("notice_given"),
-        _probability(scored).alias("resign_probability"),
+        probability(model.log_odds(FEATURES)).alias("resign_probability"),
     )

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from hierloom.operators import attrition_risk as risk
+from hierloom.operators import logistic
 from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA, OPEN_DATE
 
 D = dt.date
@@ -108,3 +111,25 @@ def test_holdout_evaluation_row(spark):
     assert r["auc"] > 0.75
     # Unweighted scores are probabilities: their mean is close to the share that resigned.
     assert abs(r["mean_probability"] - r["resigned_share"]) < 0.3 * r["resigned_share"]
+
+
+def test_fit_matches_the_library_model_without_storing_examples(spark):
+    history, log = _planted(spark)
+    cutoffs = risk.training_cutoffs(D(2025, 1, 1), D(2025, 11, 20))
+    model = risk.fit_model(history, log, cutoffs)
+    examples = VectorAssembler(inputCols=risk.FEATURES, outputCol="features").transform(risk.labelled_examples(history, log, cutoffs))
+    expected = LogisticRegression(regParam=0.001, tol=1e-12, maxIter=500).fit(examples)
+    assert (model.examples, model.positives) == (examples.count(), examples.where("label = 1").count())
+    own = [r[0] for r in examples.select(logistic.probability(model.log_odds(risk.FEATURES))).collect()]
+    other = [r["probability"][1] for r in expected.transform(examples).collect()]
+    assert max(abs(a - b) for a, b in zip(own, other, strict=True)) < 1e-4
+
+
+def test_repeated_rows_keep_an_employee_short(spark):
+    history = spark.createDataFrame([("E1", "G8", D(2020, 1, 1), OPEN_DATE, "E2", str(i)) for i in range(50)], HISTORY_SCHEMA)
+    log = spark.createDataFrame([("E1", "G8", D(2025, 3, 1), "E2", "TRANSFER", D(2025, 3, 1))] * 500, EVENT_SCHEMA)
+    cutoffs = risk.Cutoffs(D(2025, 3, 10), 3)
+    [row] = risk.employee_records(history, log, cutoffs).collect()
+    assert (len(row["versions"]), len(row["events"])) == (1, 1)
+    found = risk.labelled_examples(history, log, cutoffs).collect()
+    assert [(r["open_versions"], r["transfers"]) for r in found] == [(50.0, 500.0)] * 3
