@@ -133,3 +133,10 @@ def test_repeated_rows_keep_an_employee_short(spark):
     assert (len(row["versions"]), len(row["events"])) == (1, 1)
     found = risk.labelled_examples(history, log, cutoffs).collect()
     assert [(r["open_versions"], r["transfers"]) for r in found] == [(50.0, 500.0)] * 3
+
+
+def test_holdout_without_resignations_has_no_accuracy(spark):
+    history, log = _planted(spark, 60)
+    [r] = risk.holdout_evaluation(history, log.where("status != 'RESIGNED'"), D(2026, 1, 20), holdout_cutoffs=6).collect()
+    assert (r["train_resignations"], r["test_resignations"], r["auc"], r["mean_probability"], r["resigned_share"]) == (0, 0, None, None, 0.0)
+    assert r["train_examples"] > 0 and r["test_examples"] > 0
