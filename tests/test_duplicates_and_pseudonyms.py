@@ -57,9 +57,22 @@ def test_duplicates_match_all_pairs(spark):
     expected = all_pairs(rows)
     assert len(expected) >= 10 and any(one_apart(a.strip().upper(), b.strip().upper()) for a, b in expected)
     assert {(r[0], r[1]): (r[2], r[3]) for r in found} == expected and len(found) == len(expected)
+    for in_pairs in (1, 4):
+        keyed = duplicates.probable_duplicate_employees(history, log, in_pairs=in_pairs).collect()
+        assert {(r[0], r[1]): (r[2], r[3]) for r in keyed} == expected and len(keyed) == len(expected)
     assert duplicates.probable_duplicate_employees(history.limit(0), log.limit(0)).isEmpty()
 
 
+def test_few_ids_of_a_change_are_not_spelled_out(spark, monkeypatch):
+    """Ids that share a change with few others are compared as they are, without a row for each of their characters."""
+    stored = []
+    monkeypatch.setattr(duplicates, "materialise", lambda df: stored.append(df.localCheckpoint()) or stored[-1])
+    rows = [(f"E{n}", "G8", DAY + dt.timedelta(days=n // 5), None, "E9", None) for n in range(100, 200)]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    duplicates.probable_duplicate_employees(history, spark.createDataFrame([], EVENT_SCHEMA)).collect()
+    assert max(df.count() for df in stored) <= len(rows)
+
+
 def test_duplicates_in_the_tables(spark, root):
     history, log = tables.read_history(spark, f"{root}/sf0.001"), tables.read_change_log(spark, f"{root}/sf0.001")
     rows = [tuple(r) for r in history.select("emp", "rpt_st_dt", "grade", "suprvsr").union(log.select("emp", "effective_dt", "grade", "suprvsr")).collect()]
