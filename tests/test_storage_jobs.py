@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from hierloom.operators import events
 from hierloom.operators.history import merge_history_as_coded, merge_history_sequenced
 from hierloom.plans import jobs
-from hierloom.schema import HISTORY_SCHEMA
+from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA
 from hierloom.sources import snapshots, tables
 from hierloom.sources.writer import write_table
 from hierloom.streaming.source import table_records
@@ -68,3 +69,14 @@ def test_loads_views_and_differences(spark, root):
     sequenced = {tuple(r) for r in merge_history_sequenced(history, log, jobs.AS_OF).select(*HISTORY_SCHEMA.names).collect()}
     assert jobs.merge_diff(spark, folder).count() == len(coded ^ sequenced)
     assert {tuple(r) for r in jobs.publish_history_snapshot(spark, folder).select(*HISTORY_SCHEMA.names).collect()} == sequenced
+
+
+def test_log_rows_are_dealt_out_before_copies_are_counted(spark, capsys):
+    """No task counts all rows of a file's block: those of one block come from several tasks' even shares."""
+    rows = [("E1", "G8", None, "E2", None, None)] * 3 + [(None,) * 6] * 2
+    compacted = events.dedupe_change_log(spark.createDataFrame(rows, EVENT_SCHEMA))
+    assert sorted(r["copies"] for r in compacted.collect()) == [2, 3]
+    compacted.explain()
+    steps = capsys.readouterr().out.split("Initial Plan")[-1].splitlines()
+    last_count = max(i for i, step in enumerate(steps) if "HashAggregate" in step)
+    assert any("Exchange" in step for step in steps[last_count:])
