history_known_on: shuffle each version once

Symptom: history_known_on shuffled 685 MB for 1.5 million history rows and 4.6 million log rows.
Evidence: Versions were shuffled to drop copies and then again by employee and start; each start was shuffled three times, the last time with a row for every next start.
Fix: Versions go straight to their employee and start, where copies are dropped. Starts are gathered by employee in one step and sent to the versions in one row each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2259 -> 1941 s, shuffle 7.25 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 973 -> 1040 MB; at 6 GB of input CPU 10738 -> 10842 s, shuffle 44.37 -> 25.21 GB, spill 0.00 -> 0.97 GB, read 13.25 -> 13.25 GB, longest task 33 -> 52 s, peak JVM execution memory of a task 1913 -> 2013 MB; with hot keys, at 1 GB of input CPU 1965 -> 1831 s, shuffle 7.25 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 973 -> 1040 MB.

@@ -37,15 +37,20 @@ def known_versions(history: DataFrame, events: DataFrame) -> DataFrame:
     by day.  All steps work on an employee's distinct starts, at most one per calendar day.
     """
     usable = events.where(F.col("emp").isNotNull() & F.col("effective_dt").isNotNull() & F.col("posted_dt").isNotNull())
-    winners = first_per_group(usable, ["emp", "effective_dt", "posted_dt"], [asc("status"), asc("suprvsr"), asc("grade")])
-    recorded = winners.select(
+    recorded = usable.select(
         _id(), "grade", F.col("effective_dt").alias("rpt_st_dt"), version_end(F.col("status"), F.col("effective_dt")).alias("rpt_end_dt"),
-        "suprvsr", F.col("posted_dt").alias("lo"))
-    opening = history.select(*VERSION).distinct().select(_id(), *VERSION[1:], _day(FIRST_DAY).alias("lo"))
+        "suprvsr", "status", F.unix_date("posted_dt").alias("day"), F.lit(False).alias("stored"))
+    opening = history.select(
+        _id(), *VERSION[1:], F.lit(None).cast("string").alias("status"), F.unix_date(_day(FIRST_DAY)).alias("day"), F.lit(True).alias("stored"))
     # One shuffle by employee and start serves every step from here to the joined runs.
-    versions = opening.unionByName(recorded).repartition("id", "rpt_st_dt")
-    later = Window.partitionBy("id", "rpt_st_dt").orderBy(F.unix_date("lo")).rangeBetween(1, Window.unboundedFollowing)
-    versions = versions.withColumn("hi", F.coalesce(F.date_sub(F.min("lo").over(later), 1), _day(OPEN_DATE)))
+    rows = opening.unionByName(recorded).repartition("id", "rpt_st_dt")
+    # One event counts for each start and posting day, but every stored version does.
+    stored = F.when(F.col("stored"), F.struct("grade", "rpt_end_dt", "suprvsr"))
+    versions = first_per_group(rows.withColumn("stored", stored), ["id", "rpt_st_dt", "day", "stored"], [asc("status"), asc("suprvsr"), asc("grade")])
+    later = Window.partitionBy("id", "rpt_st_dt").orderBy("day").rangeBetween(1, Window.unboundedFollowing)
+    versions = versions.select(
+        "id", *VERSION[1:], F.date_from_unix_date("day").alias("lo"),
+        F.coalesce(F.date_from_unix_date(F.min("day").over(later) - 1), _day(OPEN_DATE)).alias("hi"))
 
     starts = history.select(_id(), F.col("rpt_st_dt").alias("st"), _day(FIRST_DAY).alias("known")).unionByName(
         usable.select(_id(), F.col("effective_dt").alias("st"), F.col("posted_dt").alias("known")))
@@ -64,31 +69,29 @@ def known_versions(history: DataFrame, events: DataFrame) -> DataFrame:
 def _next_starts(starts: DataFrame) -> DataFrame:
     """(id, st, next, lo, hi): the employee's next start after each start, by the days on which it was the next known one.
 
-    ``starts`` has id, st and a day on which the start was known.  An employee has at most
-    one start per calendar day, so they fit in one row; a later start counts from the day
-    it is known until a nearer one is.
+    ``starts`` has id, st and a day on which the start was known.  Both are calendar days, so
+    an employee's distinct pairs fit in one row; a later start counts from the day it is
+    known until a nearer one is.  Starts that nothing ever follows have no row.
     """
-    first = starts.where(F.col("st").isNotNull()).groupBy("id", "st").agg(F.min("known").alias("known"))
-    every = first.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("st", "known"))).alias("starts"))
+    every = starts.where(F.col("st").isNotNull()).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("st", "known"))).alias("days"))
+    # Each start with the first day on which it was known.
+    first = every.select("id", F.filter("days", lambda day, i: ~day["st"].eqNullSafe(F.get("days", i - 1)["st"])).alias("starts"))
 
-    def until(nearer: Column) -> Column:
-        return F.coalesce(F.date_sub(nearer, 1), _day(OPEN_DATE)).alias("hi")
+    def add(found: Column, start: Column) -> Column:
+        nearer = F.get(found, F.size(found) - 1)["lo"]
+        farther = F.array_append(found, F.struct(start["st"].alias("next"), start["known"].alias("lo")))
+        return F.when(nearer.isNull() | (start["known"] < nearer), farther).otherwise(found)
 
-    def add(state: Column, start: Column) -> Column:
-        found = F.struct(start["st"].alias("next"), start["known"].alias("lo"), until(state["nearer"]))
-        return F.when(state["nearer"].isNull() | (start["known"] < state["nearer"]), F.struct(
-            start["known"].alias("nearer"), F.array_append(state["found"], found).alias("found"))).otherwise(state)
-
-    def finish(state: Column) -> Column:
-        # Before any later start was known, nothing followed.
-        none = F.array(F.struct(F.lit(None).cast("date").alias("next"), _day(FIRST_DAY).alias("lo"), until(state["nearer"])))
-        return F.when(state["nearer"] <= _day(FIRST_DAY), state["found"]).otherwise(F.concat(state["found"], none))
-
-    nothing = F.struct(F.lit(None).cast("date").alias("nearer"), F.array().cast("array<struct<next:date,lo:date,hi:date>>").alias("found"))
+    nothing = F.array().cast("array<struct<next:date,lo:date>>")
     followed = F.transform("starts", lambda start, i: F.struct(
-        start["st"].alias("st"), F.aggregate(F.slice("starts", i + 2, F.size("starts")), nothing, add, finish).alias("nexts")))
-    return every.select("id", F.explode(followed).alias("start")).select("id", "start.st", F.explode("start.nexts").alias("n")).select(
-        "id", "st", "n.next", "n.lo", "n.hi")
+        start["st"].alias("st"), F.aggregate(F.slice("starts", i + 2, F.size("starts")), nothing, add).alias("nexts")))
+    # A start is shuffled to its versions in one row, and only there gets a row for each next start.
+    sent = first.select("id", F.explode(followed).alias("start")).select("id", "start.*").where(F.size("nexts") > 0).repartition("id", "st")
+    # Before any later start was known, nothing followed.
+    none = F.struct(F.lit(None).cast("date").alias("next"), _day(FIRST_DAY).alias("lo"))
+    until = F.transform(F.array_append("nexts", none), lambda n, i: F.struct(
+        n["next"].alias("next"), n["lo"].alias("lo"), F.coalesce(F.date_sub(F.get("nexts", i - 1)["lo"], 1), _day(OPEN_DATE)).alias("hi")))
+    return sent.select("id", "st", F.explode(until).alias("n")).select("id", "st", "n.next", "n.lo", "n.hi").where(F.col("lo") <= F.col("hi"))
 
 
 def _joined_runs(pieces: DataFrame) -> DataFrame:

@@ -101,5 +101,16 @@ def test_common_managers_match_daily_walk(spark, seed):
 def test_versions_are_shuffled_by_employee_and_start_once(spark, capsys):
     history = spark.createDataFrame(random_history(0), HISTORY_SCHEMA)
     bitemporal.known_versions(history, spark.createDataFrame(random_events(0), EVENT_SCHEMA)).explain()
-    # Two to drop repeated rows, one for the versions, two to find the next starts, one to bring these to the versions.
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 6
+    # One for the versions, one to find the next starts, one to bring these to the versions.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_copies_and_corrections_of_an_event(spark):
+    """Of the events posted on one day for one start the first counts; stored versions with equal starts all stay, once each."""
+    first = dt.date(1, 1, 1)
+    history = [("A", "G9", day(0), OPEN, "B", "B")] * 2 + [("A", "G8", day(0), OPEN, None, ""), (None, None, None, None, None, None)]
+    events = [("A", "G9", day(0), "C", "NEW", day(30))] * 3 + [("A", "G9", day(0), "D", None, day(30)), ("A", "G9", day(9), "D", "NEW", first)]
+    known = bitemporal.known_versions(spark.createDataFrame(history, HISTORY_SCHEMA), spark.createDataFrame(events, EVENT_SCHEMA))
+    assert sorted((tuple(r) for r in known.collect()), key=str) == sorted([
+        ("A", "G9", day(0), day(8), "B", None, day(29)), ("A", "G8", day(0), day(8), None, None, day(29)),
+        ("A", "G9", day(0), day(8), "C", day(30), OPEN), ("A", "G9", day(9), OPEN, "D", None, OPEN), (None,) * 6 + (OPEN,)], key=str)
