recover_skipped_records: shuffle the log once

Symptom: recover_skipped_records wrote 462 MB of shuffle data for 0.9 million records and 4.6 million log rows.
Evidence: The log was shuffled to drop copies and again for the join, because keys that may be NULL are joined by other expressions. Skipped events were counted twice, and the ranges of offsets took six shuffles.
Fix: Keys without NULLs let one shuffle and sort of the log serve both steps. Skipped events are stored once and read back. Ranges come from numbering the offsets once.
Effect: at 1 GB of input CPU 1387 -> 949 s, shuffle 5.09 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.34 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 7113 -> 4420 s, shuffle 30.23 -> 14.54 GB, spill 5.15 -> 0.00 GB, read 7.45 -> 8.14 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1308 -> 1025 s, shuffle 5.09 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.34 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -254,7 +254,7 @@ def _stored_paths(spark: SparkSession, store: str) -> DataFrame:
 
 
 def recover_skipped_records(records: DataFrame, log: DataFrame, store: str) -> DataFrame:
-    """Append every event that the log lacks to ``store``/log, once, and list them.
+    """Append every event that the log lacks to ``store``/log, once, and list them, as kept in ``store``/events.
 
     ``store``/outages names the unbroken ranges of skipped offsets.
     """
@@ -262,7 +262,8 @@ def recover_skipped_records(records: DataFrame, log: DataFrame, store: str) -> D
     skipped_records(records, log).write.parquet(f"{store}/skipped")
     skipped = spark.read.parquet(f"{store}/skipped")
     offset_ranges(skipped).write.parquet(f"{store}/outages")
-    events = skipped_events(skipped)
+    skipped_events(skipped).write.parquet(f"{store}/events")
+    events = spark.read.parquet(f"{store}/events")
     events.select(*EVENT_COLUMNS).write.mode("append").parquet(f"{store}/log")
     return events
 

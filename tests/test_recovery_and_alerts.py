@@ -11,7 +11,7 @@ import pytest
 
 from hierloom.operators import records as rc
 from hierloom.plans import refresh
-from hierloom.schema import EVENT_COLUMNS, HISTORY_SCHEMA, OPEN_DATE, RECORD_SCHEMA
+from hierloom.schema import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_SCHEMA, OPEN_DATE, RECORD_SCHEMA
 from hierloom.sources import tables
 from hierloom.streaming import alerts, source
 
@@ -37,6 +37,23 @@ def test_skipped_records_are_recovered_once(spark, root, folder, tmp_path):
     assert rc.skipped_records(records, whole).isEmpty()
 
 
+def test_log_is_shuffled_once_to_find_skipped_records(spark, capsys):
+    """Copies and records with NULLs are matched, too."""
+    events = [("E1", None, None, "E2", "NEW", FIRST)] * 2 + [("E1", "G9", FIRST, "", "NEW", None), ("E1", "G9", FIRST, None, "NEW", None)]
+    values = [json.dumps({k: str(v) for k, v in zip(EVENT_COLUMNS, e) if v is not None}) for e in events] + ["made up, not JSON"]
+    records = spark.createDataFrame([(None, bytearray(v.encode()), "", 0, n, None, 0) for n, v in enumerate(values)], RECORD_SCHEMA)
+    skipped = rc.skipped_records(records, spark.createDataFrame(events[:3], EVENT_SCHEMA))
+    assert [tuple(r) for r in skipped.collect()] == [(0, 3, None, *events[3])]
+    skipped.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_ranges_of_repeated_and_missing_offsets(spark):
+    rows = [(0, 5), (0, 6), (0, 6), (0, 8), (1, 7), (1, 6), (1, None), (None, 1)]
+    found = rc.offset_ranges(spark.createDataFrame(rows, "partition int, offset bigint")).collect()
+    assert sorted(map(tuple, found), key=str) == [(0, 5, 6), (0, 8, 8), (1, 6, 7), (1, None, None)]
+
+
 def test_employees_of_any_range(spark, root, tmp_path):
     log = tables.read_change_log(spark, f"{root}/sf0.001")
     changed = defaultdict(set)
