@@ -1,12 +1,14 @@
 """Jobs that store tables: save modes, snapshots, views, and topic tables of either shape."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from hierloom.operators import events
-from hierloom.operators.history import merge_history_as_coded, merge_history_sequenced
+from hierloom.operators.history import merge_history_as_coded, merge_history_sequenced, sequence_versions
 from hierloom.plans import jobs
-from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA
+from hierloom.schema import EVENT_SCHEMA, HISTORY_SCHEMA, OPEN_DATE
 from hierloom.sources import snapshots, tables
 from hierloom.sources.writer import write_table
 from hierloom.streaming.source import table_records
@@ -71,6 +73,19 @@ def test_loads_views_and_differences(spark, root):
     assert {tuple(r) for r in jobs.publish_history_snapshot(spark, folder).select(*HISTORY_SCHEMA.names).collect()} == sequenced
 
 
+def test_next_starts_are_found_in_one_shuffle(spark, capsys):
+    """Copies and rows without an employee are put in sequence, too; rows without a start stay."""
+    days = [dt.date(2026, 1, n) for n in (1, 5, 9)]
+    rows = [(emp, "G9", start, end, "E2", "E2") for emp in ("E1", None) for start, end in ((days[0], OPEN_DATE), (days[0], None), (days[2], OPEN_DATE), (None, None))]
+    found = sequence_versions(spark.createDataFrame(rows + rows[:1], HISTORY_SCHEMA))
+    ends = {(days[0], OPEN_DATE): dt.date(2026, 1, 8), (days[0], None): dt.date(2026, 1, 8)}
+    expected = [(emp, "G9", start, ends.get((start, end), end), "E2", "E2") for emp, _, start, end, *_ in rows + rows[:1]]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+    found.explain()
+    # One to gather the starts of an employee, two to join them to the history.
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange hashpartitioning") <= 3
+
+
 def test_log_rows_are_dealt_out_before_copies_are_counted(spark, capsys):
     """No task counts all rows of a file's block: those of one block come from several tasks' even shares."""
     rows = [("E1", "G8", None, "E2", None, None)] * 3 + [(None,) * 6] * 2
